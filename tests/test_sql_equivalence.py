@@ -6,6 +6,7 @@ import pytest
 
 from aidlake.plans import analysis_jobs as aj
 from aidlake.plans import cleaning_jobs as cj
+from aidlake.plans import profile_jobs as pj
 from tests.compare import assert_same_rows, duckdb_result
 
 CASES = [
@@ -33,6 +34,13 @@ CASES = [
     (aj.income_median_by_class, aj.INCOME_MEDIAN_BY_CLASS_SQL),
     (aj.repair_rate_by_disaster, aj.REPAIR_RATE_BY_DISASTER_SQL),
     (aj.repair_rate_by_city, aj.REPAIR_RATE_BY_CITY_SQL),
+    (pj.table_summary, pj.TABLE_SUMMARY_SQL),
+    (pj.null_profile, pj.NULL_PROFILE_SQL),
+    (pj.value_distribution, pj.VALUE_DISTRIBUTION_SQL),
+    (pj.check_row_counts, pj.CHECK_ROW_COUNTS_SQL),
+    (pj.check_duplicate_keys, pj.CHECK_DUPLICATE_KEYS_SQL),
+    (pj.check_not_null, pj.CHECK_NOT_NULL_SQL),
+    (pj.validation_report, pj.VALIDATION_REPORT_SQL),
 ]
 
 
