@@ -36,6 +36,9 @@ def store_raw_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_stored(spark, root, "raw_registrations")
 
 
+STORE_RAW_REGISTRATIONS_SQL = "SELECT * FROM registrations"
+
+
 def export_entity_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the four entity tables as headed CSV; one row per table with rows and bytes."""
     ensure_checkpoint_dir(spark)

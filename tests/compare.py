@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -20,6 +21,8 @@ def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return (2, tuple(round(float(x), 6) for x in list(v)))
     if v is None:
         return (0, "")
     if isinstance(v, float):
@@ -38,7 +41,8 @@ def _norm(v):
 def rows_of(df: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in df.itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple)) and pd.isna(v)) else v)
+        out.append(tuple(_norm(v if isinstance(v, (list, tuple, np.ndarray))
+                               else (None if pd.isna(v) else v))
                          for v in rec))
     return sorted(out, key=repr)
 

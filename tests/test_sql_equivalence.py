@@ -6,6 +6,7 @@ import pytest
 
 from aidlake.plans import analysis_jobs as aj
 from aidlake.plans import cleaning_jobs as cj
+from aidlake.plans import feature_jobs as fj
 from aidlake.plans import profile_jobs as pj
 from tests.compare import assert_same_rows, duckdb_result
 
@@ -41,6 +42,14 @@ CASES = [
     (pj.check_duplicate_keys, pj.CHECK_DUPLICATE_KEYS_SQL),
     (pj.check_not_null, pj.CHECK_NOT_NULL_SQL),
     (pj.validation_report, pj.VALIDATION_REPORT_SQL),
+    (fj.encode_tenure, fj.ENCODE_TENURE_SQL),
+    (fj.encode_residence_one_hot, fj.ENCODE_RESIDENCE_ONE_HOT_SQL),
+    (fj.ml_features, fj.ML_FEATURES_SQL),
+    (fj.class_balance, fj.CLASS_BALANCE_SQL),
+    (fj.encode_state_index, fj.ENCODE_STATE_INDEX_SQL),
+    (fj.drop_incomplete_rows, fj.DROP_INCOMPLETE_ROWS_SQL),
+    (fj.assemble_features, fj.ASSEMBLE_FEATURES_SQL),
+    (fj.regression_target, fj.REGRESSION_TARGET_SQL),
 ]
 
 
