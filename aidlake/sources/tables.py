@@ -36,12 +36,12 @@ CSV_READ_OPTIONS = {
 }
 
 
-def _new_version() -> tuple[str, dt.datetime]:
+def new_version() -> tuple[str, dt.datetime]:
     now = dt.datetime.now(dt.timezone.utc)
     return f"v{now.strftime('%Y%m%d%H%M%S%f')}-{uuid.uuid4().hex[:8]}", now
 
 
-def _commit(spark: SparkSession, root: str, name: str, version: str, now: dt.datetime) -> None:
+def commit_version(spark: SparkSession, root: str, name: str, version: str, now: dt.datetime) -> None:
     log = spark.createDataFrame(
         [(version, now)],
         T.StructType([T.StructField("version", T.StringType()),
@@ -51,10 +51,10 @@ def _commit(spark: SparkSession, root: str, name: str, version: str, now: dt.dat
 
 def store_table(df: DataFrame, root: str, name: str) -> str:
     """Write ``df`` as the new version of table ``name`` under ``root``; returns its path."""
-    version, now = _new_version()
+    version, now = new_version()
     path = f"{root}/{name}/{version}"
     df.write.mode("errorifexists").parquet(path)
-    _commit(df.sparkSession, root, name, version, now)
+    commit_version(df.sparkSession, root, name, version, now)
     return path
 
 
@@ -90,12 +90,12 @@ def export_csv(df: DataFrame, root: str, name: str) -> tuple[str, int, int]:
     writing, so the table is not scanned twice; earlier exports stay until removed by
     their owner, and :func:`current_version` names the latest.
     """
-    version, now = _new_version()
+    version, now = new_version()
     path = f"{root}/{name}/{version}"
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     observed.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
-    _commit(df.sparkSession, root, name, version, now)
+    commit_version(df.sparkSession, root, name, version, now)
     rows = int(obs.get["rows"])
     return path, rows, folder_bytes(df.sparkSession, path, "*.csv")
 
