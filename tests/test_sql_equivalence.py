@@ -8,6 +8,8 @@ from aidlake.plans import analysis_jobs as aj
 from aidlake.plans import cleaning_jobs as cj
 from aidlake.plans import feature_jobs as fj
 from aidlake.plans import profile_jobs as pj
+from aidlake.plans import revision_jobs as rj
+from aidlake.plans import stage_jobs as sj
 from tests.compare import assert_same_rows, duckdb_result
 
 CASES = [
@@ -50,6 +52,10 @@ CASES = [
     (fj.drop_incomplete_rows, fj.DROP_INCOMPLETE_ROWS_SQL),
     (fj.assemble_features, fj.ASSEMBLE_FEATURES_SQL),
     (fj.regression_target, fj.REGRESSION_TARGET_SQL),
+    (rj.merge_registration_revisions, rj.MERGE_REGISTRATION_REVISIONS_SQL),
+    (rj.refresh_clean_after_revisions, rj.REFRESH_CLEAN_AFTER_REVISIONS_SQL),
+    (sj.clean_registrations, sj.CLEAN_REGISTRATIONS_SQL),
+    (sj.analyse_registrations, sj.ANALYSE_REGISTRATIONS_SQL),
 ]
 
 
