@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -33,6 +34,10 @@ def _norm(v):
         return (1, int(v))
     if hasattr(v, "item"):
         return _norm(v.item())
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return (1, pd.Timestamp(v).isoformat())
+    if isinstance(v, dt.datetime) and not isinstance(v, pd.Timestamp):
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return (1, v.tz_localize(None).isoformat() if v.tzinfo else v.isoformat())
     return (1, v)

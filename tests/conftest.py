@@ -27,7 +27,7 @@ def spark():
     session = build_session("local[4]", "aidlake-tests", {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": scratch,
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "8g",
     })
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(os.path.join(scratch, "rdd-checkpoints"))
