@@ -87,17 +87,20 @@ def impute_from_groups(df: DataFrame, medians: DataFrame, group_col: str = STATE
 
 
 def clean_registrations(raw: DataFrame, medians: DataFrame | None = None,
-                        keep: Sequence[str] = ()) -> DataFrame:
+                        keep: Sequence[str] = (), with_income: bool = True) -> DataFrame:
     """The 38-column clean table from raw registrations.
 
     ``medians`` defaults to the exact positive-income median per state over all of
     ``raw`` (before the label filter). ``keep`` names extra columns to carry through,
-    such as row positions.
+    such as row positions. With ``with_income=False`` the two income columns are left
+    out, which spares the median pass over all rows for analyses that never read them.
     """
-    if medians is None:
-        medians = group_income_medians(raw)
     labelled = filter_labelled(raw)
     filled = fill_structural_zeros(drop_sparse_columns(labelled))
+    if not with_income:
+        return filled.select(*[c for c in CLEAN_NAMES if c not in (INCOME, INCOME_FLAG)], *keep)
+    if medians is None:
+        medians = group_income_medians(raw)
     imputed = impute_from_groups(filled, medians)
     return imputed.select(*CLEAN_NAMES, *keep)
 

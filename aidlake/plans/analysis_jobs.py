@@ -15,7 +15,7 @@ MIN_STATE_ROWS = 1000
 
 def repair_rate_by_state(spark: SparkSession, data_dir: str,
                          min_count: int = MIN_STATE_ROWS) -> DataFrame:
-    return analytics.repair_rate_by_state(load_clean(spark, data_dir), min_count)
+    return analytics.repair_rate_by_state(load_clean(spark, data_dir, with_income=False), min_count)
 
 
 REPAIR_RATE_BY_STATE_SQL = CLEAN_CTE + f"""
@@ -38,7 +38,7 @@ SELECT *, repair_rate_pct > 40.0 AS above_40 FROM q1
 
 
 def damage_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.damage_type_breakdown(load_clean(spark, data_dir))
+    return analytics.damage_type_breakdown(load_clean(spark, data_dir, with_income=False))
 
 
 DAMAGE_TYPE_BREAKDOWN_SQL = CLEAN_CTE + f"""
@@ -136,7 +136,8 @@ FROM q3 GROUP BY habitabilityRepairsRequired
 
 def repair_rate_by_disaster(spark: SparkSession, data_dir: str) -> DataFrame:
     disasters = read_table(spark, data_dir, "disasters")
-    return analytics.repair_rate_by_disaster(load_clean(spark, data_dir), disasters)
+    return analytics.repair_rate_by_disaster(load_clean(spark, data_dir, with_income=False),
+                                             disasters)
 
 
 REPAIR_RATE_BY_DISASTER_SQL = CLEAN_CTE + f"""
@@ -151,7 +152,7 @@ FROM rates r LEFT JOIN disasters d ON r.disasterNumber = d.disasterNumber
 
 
 def repair_rate_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.repair_rate_by_city(load_clean(spark, data_dir))
+    return analytics.repair_rate_by_city(load_clean(spark, data_dir, with_income=False))
 
 
 REPAIR_RATE_BY_CITY_SQL = CLEAN_CTE + f"""
@@ -160,3 +161,18 @@ SELECT damagedStateAbbreviation AS state, damagedCity AS city, COUNT(*) AS total
        {pct_sql('SUM(habitabilityRepairsRequired)', 'COUNT(*)')} AS repair_rate_pct
 FROM clean GROUP BY damagedStateAbbreviation, damagedCity
 """
+
+
+def repair_rate_by_census_block(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair rate per census block id (NULL blocks form one group)."""
+    rates = analytics.grouped_rate(load_clean(spark, data_dir, with_income=False),
+                                   ["censusBlockId"])
+    return rates.select("censusBlockId", "total", "repairs_needed", "repair_rate_pct")
+
+
+REPAIR_RATE_BY_CENSUS_BLOCK_SQL = CLEAN_CTE + f"""
+SELECT censusBlockId, COUNT(*) AS total,
+       CAST(SUM(habitabilityRepairsRequired) AS BIGINT) AS repairs_needed,
+       {pct_sql('SUM(habitabilityRepairsRequired)', 'COUNT(*)')} AS repair_rate_pct
+FROM clean GROUP BY censusBlockId
+"""

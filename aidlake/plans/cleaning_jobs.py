@@ -11,12 +11,13 @@ from aidlake.schema import ENTITY_TABLES, INCOME, INCOME_FLAG, STATE
 from aidlake.sources.registrations import read_registrations
 
 
-def load_clean(spark: SparkSession, data_dir: str, positioned: bool = False) -> DataFrame:
+def load_clean(spark: SparkSession, data_dir: str, positioned: bool = False,
+               with_income: bool = True) -> DataFrame:
     """The 38-column clean table of a data folder's registrations (with row positions if
-    ``positioned``)."""
+    ``positioned``; without the two income columns if not ``with_income``)."""
     raw = read_registrations(spark, data_dir, positioned=positioned)
     keep = ["_src_file", "_src_row"] if positioned else []
-    return clean.clean_registrations(raw, keep=keep)
+    return clean.clean_registrations(raw, keep=keep, with_income=with_income)
 
 
 def filter_labelled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aidlake.operators import revisions
+from aidlake.operators.medians import exact_median
 from aidlake.plans import stages
 from aidlake.plans.sql_text import CLEAN_SELECT, CLEAN_WHERE
 from aidlake.schema import RAW_NAMES, REVISED_COLUMNS
@@ -64,3 +66,20 @@ SELECT """ + CLEAN_SELECT + """
 FROM merged r
 LEFT JOIN medians m ON r.damagedStateAbbreviation IS NOT DISTINCT FROM m.damagedStateAbbreviation
 WHERE """ + CLEAN_WHERE
+
+
+def revision_delay_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival delay of distinct revisions per source and month of taking effect:
+    rows, exact median delay and an approximate 90th percentile, in hours."""
+    feed = (read_table(spark, data_dir, "registration_revisions")
+            .dropDuplicates(["revision_id"])
+            .select("source", F.date_trunc("month", "revised_at").cast("date").alias("month"),
+                    ((F.col("received_at").cast("long") - F.col("revised_at").cast("long"))
+                     / 3600.0).alias("delay_hours")))
+    median = exact_median(feed, ["source", "month"], "delay_hours", "median_delay_hours",
+                          count_col="revisions")
+    p90 = feed.groupBy("source", "month").agg(
+        F.percentile_approx("delay_hours", 0.9, 10_000).alias("p90_delay_hours"))
+    return (median.join(p90, ["source", "month"])
+                  .select("source", "month", F.col("revisions").cast("bigint"),
+                          "median_delay_hours", "p90_delay_hours"))

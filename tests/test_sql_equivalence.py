@@ -37,6 +37,7 @@ CASES = [
     (aj.income_median_by_class, aj.INCOME_MEDIAN_BY_CLASS_SQL),
     (aj.repair_rate_by_disaster, aj.REPAIR_RATE_BY_DISASTER_SQL),
     (aj.repair_rate_by_city, aj.REPAIR_RATE_BY_CITY_SQL),
+    (aj.repair_rate_by_census_block, aj.REPAIR_RATE_BY_CENSUS_BLOCK_SQL),
     (pj.table_summary, pj.TABLE_SUMMARY_SQL),
     (pj.null_profile, pj.NULL_PROFILE_SQL),
     (pj.value_distribution, pj.VALUE_DISTRIBUTION_SQL),
