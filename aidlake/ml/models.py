@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 
 from aidlake.ml.features import class_weights
 from aidlake.operators.joins import sized_lookup
+from aidlake.session import ensure_checkpoint_dir
 from aidlake.sources import tables
 
-FOREST = dict(numTrees=100, maxDepth=10, featureSubsetStrategy="4", seed=42, maxBins=64)
-BOOSTING = dict(maxIter=100, maxDepth=4, stepSize=0.05, subsamplingRate=0.8, seed=42, maxBins=64)
+FOREST = dict(numTrees=100, maxDepth=10, featureSubsetStrategy="4", seed=42, maxBins=64,
+              cacheNodeIds=True, maxMemoryInMB=1024)
+BOOSTING = dict(maxIter=100, maxDepth=4, stepSize=0.05, subsamplingRate=0.8, seed=42, maxBins=64,
+                cacheNodeIds=True, maxMemoryInMB=1024, checkpointInterval=10)
 
 
 def with_vector(df: DataFrame, features: Sequence[str], out: str = "features_vec") -> DataFrame:
@@ -68,6 +71,8 @@ def feature_importance(model: RandomForestClassificationModel, features: Sequenc
 
 def train_regressor(train: DataFrame, features: Sequence[str], target: str,
                     params: dict | None = None) -> GBTRegressionModel:
+    """Gradient-boosted trees on ``target``; lineage is checkpointed every 10 trees."""
+    ensure_checkpoint_dir(train.sparkSession)
     rows = with_vector(train, features).select("features_vec", F.col(target).alias("_target"))
     booster = GBTRegressor(featuresCol="features_vec", labelCol="_target",
                            **{**BOOSTING, **(params or {})})

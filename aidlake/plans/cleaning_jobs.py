@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aidlake.operators import analytics, clean, entities
 from aidlake.plans.sql_text import CLEAN_CTE, CLEAN_WHERE, MEDIANS_SQL, pct_sql

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidlake.operators import clean, entities, medians, profile, validate
+from aidlake.operators import entities, medians, profile, validate
 from aidlake.plans.cleaning_jobs import load_clean
 from aidlake.plans.sql_text import CLEAN_CTE, pct_sql
 from aidlake.schema import INCOME, RAW_COLUMNS, STATE

@@ -47,8 +47,8 @@ class RunSettings:
 
 
 def _store(df: DataFrame, root: str, name: str) -> DataFrame:
-    tables.store_table(df, root, name)
-    return tables.read_stored(df.sparkSession, root, name)
+    """Store ``df`` as the new version of ``name`` and read that version back."""
+    return df.sparkSession.read.parquet(tables.store_table(df, root, name))
 
 
 def load_stage(spark: SparkSession, csv_paths: str | Sequence[str], out_root: str,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -36,12 +38,12 @@ def test_tie_on_revised_at_goes_to_larger_revision_id(spark):
     row.update(id="a", inspected=0, grossIncome=10)
     base = spark.createDataFrame([tuple(row[n] for n, _ in RAW_COLUMNS)] * 2, cols)
     feed = spark.createDataFrame([
-        (1, "a", "update", "inspection", pd.Timestamp("2020-01-01", tz="UTC"),
-         pd.Timestamp("2020-01-02", tz="UTC"), 1, 1, 0, 3, 1.0, 2.0, 50),
-        (2, "a", "update", "appeal", pd.Timestamp("2020-01-01", tz="UTC"),
-         pd.Timestamp("2020-01-01", tz="UTC"), 1, 0, 0, None, None, None, None),
-        (3, "zz", "withdraw", "appeal", pd.Timestamp("2021-01-01", tz="UTC"),
-         pd.Timestamp("2021-01-01", tz="UTC"), None, None, None, None, None, None, None),
+        (1, "a", "update", "inspection", dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc),
+         dt.datetime(2020, 1, 2, tzinfo=dt.timezone.utc), 1, 1, 0, 3, 1.0, 2.0, 50),
+        (2, "a", "update", "appeal", dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc),
+         dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc), 1, 0, 0, None, None, None, None),
+        (3, "zz", "withdraw", "appeal", dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc),
+         dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc), None, None, None, None, None, None, None),
     ], "revision_id bigint, id string, action string, source string, revised_at timestamp, "
        "received_at timestamp, inspected bigint, habitabilityRepairsRequired bigint, "
        "destroyed bigint, waterLevel bigint, rpfvl double, ppfvl double, grossIncome bigint")
@@ -67,7 +69,7 @@ def test_withdraw_removes_every_copy(spark, sf_small):
 def test_revision_delay_medians_are_exact(spark, sf_small):
     got = revision_jobs.revision_delay_by_source(spark, sf_small).toPandas()
     feed = read_table(spark, sf_small, "registration_revisions").dropDuplicates(["revision_id"]).toPandas()
-    feed["month"] = feed.revised_at.dt.tz_convert("UTC").dt.tz_localize(None).dt.to_period("M").dt.to_timestamp()
+    feed["month"] = feed.revised_at.dt.to_period("M").dt.to_timestamp()
     feed["h"] = (feed.received_at - feed.revised_at).dt.total_seconds() / 3600.0
     want = feed.groupby(["source", "month"])["h"].agg(["count", "median"]).reset_index()
     assert len(got) == len(want)
