@@ -9,6 +9,7 @@ read back from storage. Parameters - paths, thresholds, seeds - are arguments.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,14 @@ class RunSettings:
     boosting: dict = field(default_factory=dict)
 
 
+def _store_all(outputs: dict[str, DataFrame], root: str, workers: int = 4) -> dict[str, str]:
+    """Store independent tables concurrently; Spark runs their jobs side by side."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(tables.store_table, df, root, name)
+                   for name, df in outputs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _store(df: DataFrame, root: str, name: str) -> DataFrame:
     """Store ``df`` as the new version of ``name`` and read that version back."""
     return df.sparkSession.read.parquet(tables.store_table(df, root, name))
@@ -82,12 +91,14 @@ def clean_stage(spark: SparkSession, raw: DataFrame, out_root: str) -> DataFrame
     """
     medians = _store(clean.group_income_medians(raw.select(*RAW_NAMES)), out_root, "state_income_medians")
     cleaned = _store(clean.clean_registrations(raw.select(*RAW_NAMES), medians), out_root, "clean")
-    tables.store_table(clean.clean_row_counts(raw.select(*RAW_NAMES), medians), out_root,
-                       "clean_row_counts")
-    stored = {}
-    for name, table in entities.split_entities(cleaned, ENTITY_TABLES).items():
-        stored[name] = _store(table, out_root, name)
-        tables.export_csv(stored[name], f"{out_root}/csv", name)
+    paths = _store_all({
+        "clean_row_counts": clean.clean_row_counts(raw.select(*RAW_NAMES), medians),
+        **entities.split_entities(cleaned, ENTITY_TABLES),
+    }, out_root)
+    stored = {name: spark.read.parquet(paths[name]) for name in ENTITY_TABLES}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda item: tables.export_csv(item[1], f"{out_root}/csv", item[0]),
+                      stored.items()))
     tables.store_table(validate.validation_report(stored), out_root, "validation_report")
     return cleaned
 
@@ -100,17 +111,18 @@ def analyse_stage(spark: SparkSession, cleaned: DataFrame, out_root: str,
     q2 = analytics.damage_type_breakdown(cleaned)
     q3 = _store(analytics.income_by_repair_status(cleaned, s.income_low, s.income_high),
                 out_root, "income_by_repair_status")
-    tables.store_table(q1, out_root, "repair_rate_by_state")
-    tables.store_table(q2, out_root, "damage_type_breakdown")
-    tables.store_table(analytics.repair_by_tenure(cleaned), out_root, "repair_by_tenure")
-    tables.store_table(analytics.income_histogram(q3, bins=s.histogram_bins), out_root,
-                       "income_histogram")
-    tables.store_table(analytics.median_by_class(q3), out_root, "income_median_by_class")
-    tables.store_table(analytics.rate_bands(q1, s.rate_band), out_root, "rate_bands")
-    tables.store_table(analytics.damage_rates_long(q2), out_root, "damage_rates_long")
     matrix = _store(features.feature_matrix(cleaned), out_root, "ml_features")
+    _store_all({
+        "repair_rate_by_state": q1,
+        "damage_type_breakdown": q2,
+        "repair_by_tenure": analytics.repair_by_tenure(cleaned),
+        "income_histogram": analytics.income_histogram(q3, bins=s.histogram_bins),
+        "income_median_by_class": analytics.median_by_class(q3),
+        "rate_bands": analytics.rate_bands(q1, s.rate_band),
+        "damage_rates_long": analytics.damage_rates_long(q2),
+        "class_balance": features.class_balance(matrix),
+    }, out_root)
     tables.export_csv(matrix.drop("id"), f"{out_root}/csv", "ml_features")
-    tables.store_table(features.class_balance(matrix), out_root, "class_balance")
     return matrix
 
 
