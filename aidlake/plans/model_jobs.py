@@ -147,9 +147,10 @@ def fitted_regressor(spark: SparkSession, data_dir: str, split: DataFrame):
     return model
 
 
-def loss_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def loss_predictions(spark: SparkSession, data_dir: str,
+                     split: DataFrame | None = None) -> DataFrame:
     """Held-out loss rows with predicted and actual values, in log and dollars."""
-    split = regression_split(spark, data_dir)
+    split = split if split is not None else regression_split(spark, data_dir)
     model = fitted_regressor(spark, data_dir, split)
     scored = models.score_regressor(model, split.where(F.col("is_test")), MODEL_FEATURES)
     return scored.select("id", F.col("rpfvl_log").alias("actual_log"), "predicted_log",
@@ -163,7 +164,7 @@ def predict_property_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_loss_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     split = regression_split(spark, data_dir)
-    preds = _materialise(loss_predictions(spark, data_dir))
+    preds = _materialise(loss_predictions(spark, data_dir, split))
     score = metrics.regression_metrics(preds, "actual_dollars", "predicted_dollars").first()
     n_train = split.where(~F.col("is_test")).count()
     row = (n_train, score["n"], score["r2_log"], score["rmse_log"], score["rmse_dollars"])

@@ -25,9 +25,9 @@ def merge_registration_revisions(spark: SparkSession, data_dir: str) -> DataFram
     regs = read_registrations(spark, data_dir)
     feed = read_table(spark, data_dir, "registration_revisions")
     root = run_dir(spark, "revisions")
-    tables.store_table(revisions.merge_revisions(regs, feed), root, "registrations_merged")
+    path = tables.store_table(revisions.merge_revisions(regs, feed), root, "registrations_merged")
     tables.store_table(revisions.merge_report(regs, feed), root, "merge_report")
-    return tables.read_stored(spark, root, "registrations_merged")
+    return spark.read.parquet(path)
 
 
 _WINNERS = """

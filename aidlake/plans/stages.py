@@ -74,12 +74,13 @@ def load_stage(spark: SparkSession, csv_paths: str | Sequence[str], out_root: st
     lines = csv_lenient.read_text_lines(spark, csv_paths)
     parsed = _store(csv_lenient.parse_lines(lines, RAW_COLUMNS), out_root, "parsed_lines")
     raw = _store(csv_lenient.accepted_rows(parsed, with_origin=False), out_root, "raw_registrations")
-    tables.store_table(csv_lenient.rejected_lines(parsed), out_root, "rejected_lines")
-    tables.store_table(profile.table_summary(raw), out_root, "raw_summary")
-    tables.store_table(profile.null_profile(raw), out_root, "raw_null_profile")
-    tables.store_table(profile.preview_rows(raw, 3), out_root, "raw_preview")
-    tables.store_table(profile.value_distribution(raw, settings.profile_columns), out_root,
-                       "raw_value_distribution")
+    _store_all({
+        "rejected_lines": csv_lenient.rejected_lines(parsed),
+        "raw_summary": profile.table_summary(raw),
+        "raw_null_profile": profile.null_profile(raw),
+        "raw_preview": profile.preview_rows(raw, 3),
+        "raw_value_distribution": profile.value_distribution(raw, settings.profile_columns),
+    }, out_root)
     return raw
 
 
