@@ -69,17 +69,32 @@ WHERE """ + CLEAN_WHERE
 
 
 def revision_delay_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arrival delay of distinct revisions per source and month of taking effect:
-    rows, exact median delay and an approximate 90th percentile, in hours."""
+    """Arrival delay of distinct revisions per source and month of taking effect: rows,
+    exact median delay and an approximate 90th percentile, in whole minutes.
+
+    Whole minutes bound the distinct values of a group (at most ~576,000 within the
+    feed's 400-day range), which bounds the memory of the exact median however many
+    revisions one source and month holds.
+    """
     feed = (read_table(spark, data_dir, "registration_revisions")
             .dropDuplicates(["revision_id"])
             .select("source", F.date_trunc("month", "revised_at").cast("date").alias("month"),
-                    ((F.col("received_at").cast("long") - F.col("revised_at").cast("long"))
-                     / 3600.0).alias("delay_hours")))
-    median = exact_median(feed, ["source", "month"], "delay_hours", "median_delay_hours",
+                    F.floor((F.col("received_at").cast("long") - F.col("revised_at").cast("long"))
+                            / 60).cast("bigint").alias("delay_minutes")))
+    median = exact_median(feed, ["source", "month"], "delay_minutes", "median_delay_minutes",
                           count_col="revisions")
     p90 = feed.groupBy("source", "month").agg(
-        F.percentile_approx("delay_hours", 0.9, 10_000).alias("p90_delay_hours"))
+        F.percentile_approx("delay_minutes", 0.9, 10_000).cast("double").alias("p90_delay_minutes"))
     return (median.join(p90, ["source", "month"])
                   .select("source", "month", F.col("revisions").cast("bigint"),
-                          "median_delay_hours", "p90_delay_hours"))
+                          "median_delay_minutes", "p90_delay_minutes"))
+
+
+REVISION_DELAY_MEDIANS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM registration_revisions)
+SELECT source, CAST(date_trunc('month', timezone('UTC', revised_at)) AS DATE) AS month,
+       COUNT(*) AS revisions,
+       CAST(median(CAST(floor((epoch(received_at) - epoch(revised_at)) / 60) AS BIGINT)) AS DOUBLE)
+         AS median_delay_minutes
+FROM d GROUP BY ALL
+"""

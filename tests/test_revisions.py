@@ -12,6 +12,7 @@ from aidlake.operators import revisions
 from aidlake.schema import RAW_COLUMNS
 from aidlake.plans import revision_jobs
 from aidlake.sources.registrations import read_registrations, read_table
+from tests.compare import assert_same_rows, duckdb_result
 
 
 def _multiset(df):
@@ -66,14 +67,6 @@ def test_withdraw_removes_every_copy(spark, sf_small):
     assert merged.count() == kept_ids
 
 
-def test_revision_delay_medians_are_exact(spark, sf_small):
-    got = revision_jobs.revision_delay_by_source(spark, sf_small).toPandas()
-    feed = read_table(spark, sf_small, "registration_revisions").dropDuplicates(["revision_id"]).toPandas()
-    feed["month"] = feed.revised_at.dt.to_period("M").dt.to_timestamp()
-    feed["h"] = (feed.received_at - feed.revised_at).dt.total_seconds() / 3600.0
-    want = feed.groupby(["source", "month"])["h"].agg(["count", "median"]).reset_index()
-    assert len(got) == len(want)
-    got["month"] = pd.to_datetime(got["month"])
-    merged = got.merge(want, on=["source", "month"])
-    assert (merged.revisions == merged["count"]).all()
-    assert merged.median_delay_hours.values == pytest.approx(merged["median"].values)
+def test_revision_delay_medians_are_exact(spark, sf_mid):
+    got = revision_jobs.revision_delay_by_source(spark, sf_mid).drop("p90_delay_minutes")
+    assert_same_rows(got, duckdb_result(sf_mid, revision_jobs.REVISION_DELAY_MEDIANS_SQL))
