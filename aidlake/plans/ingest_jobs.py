@@ -3,6 +3,8 @@ inference, raw-table storage and entity-table export."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aidlake.operators import entities
@@ -44,8 +46,9 @@ def export_entity_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     cleaned = load_clean(spark, data_dir).checkpoint(eager=True)
     root = run_dir(spark, "exports")
-    report = []
-    for name, table in entities.split_entities(cleaned, ENTITY_TABLES).items():
-        _, rows, size = tables.export_csv(table, root, name)
-        report.append((name, rows, size))
+    parts = entities.split_entities(cleaned, ENTITY_TABLES)
+    with ThreadPoolExecutor(max_workers=len(parts)) as pool:
+        written = dict(zip(parts, pool.map(lambda kv: tables.export_csv(kv[1], root, kv[0]),
+                                           parts.items())))
+    report = [(name, rows, size) for name, (_, rows, size) in written.items()]
     return spark.createDataFrame(report, "table_name string, row_count bigint, file_bytes bigint")
