@@ -13,14 +13,16 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from aidlake.functions.rounding import pct_half_up
 from aidlake.operators import clean
 from aidlake.operators.joins import sized_lookup
-from aidlake.operators.revisions import WINNER_FIELDS, apply_winners, latest_revisions
+from aidlake.operators.revisions import WINNER_FIELDS, apply_winners
 from aidlake.schema import LABEL, REVISED_COLUMNS, STATE
 from aidlake.session import ensure_checkpoint_dir
 from aidlake.streaming.batches import BatchOutputs
@@ -117,9 +119,43 @@ def late_revisions(spark: SparkSession, out_root: str) -> DataFrame:
 # --- repair rate by state over merged registrations ---------------------------------
 
 TOTALS_SCHEMA = f"{STATE} string, total bigint, repairs_needed bigint"
-WINNERS_TABLE_SCHEMA = ("id string, revised_at timestamp, revision_id bigint, action string, "
-                        "inspected bigint, habitabilityRepairsRequired bigint, destroyed bigint, "
-                        "waterLevel bigint, rpfvl double, ppfvl double, grossIncome bigint")
+# A change of one id's winning revision: sign -1 with the old winner (action NULL when
+# the id had none), sign +1 with the new one.
+CHANGE_SCHEMA = ("id string, sign int, action string, inspected bigint, "
+                 "habitabilityRepairsRequired bigint, destroyed bigint, waterLevel bigint, "
+                 "rpfvl double, ppfvl double, grossIncome bigint")
+WINNER_STATE_SCHEMA = ("revised_us bigint, revision_id bigint, action string, inspected bigint, "
+                       "habitabilityRepairsRequired bigint, destroyed bigint, waterLevel bigint, "
+                       "rpfvl double, ppfvl double, grossIncome bigint")
+_CHANGE_COLUMNS = [c.split()[0] for c in CHANGE_SCHEMA.split(", ")]
+_INT_FIELDS = ["inspected", "habitabilityRepairsRequired", "destroyed", "waterLevel", "grossIncome"]
+
+
+def _plain(v, whole: bool = False):
+    """A pandas cell as a plain Python value, NULL for missing."""
+    if v is None or v is pd.NA or (isinstance(v, float) and pd.isna(v)):
+        return None
+    v = v.item() if hasattr(v, "item") else v
+    return int(v) if whole else v
+
+
+def _advance_winner(key, frames, state):
+    """Keep one id's winning revision in state; emit the change when it moves."""
+    old = tuple(state.get) if state.exists else None
+    frame = pd.concat([f for f in frames if len(f)], ignore_index=True)
+    stamps = pd.to_datetime(frame["revised_at"], utc=True)
+    frame["revised_us"] = (stamps - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)
+    top = frame.sort_values(["revised_us", "revision_id"]).iloc[-1]
+    new = (int(top["revised_us"]), int(top["revision_id"]), _plain(top["action"]),
+           *[_plain(top[c], whole=c in _INT_FIELDS) for c in REVISED_COLUMNS])
+    if old is not None and (old[0], old[1]) >= (new[0], new[1]):
+        return
+    state.update(new)
+    before = old[2:] if old is not None else (None,) * (len(REVISED_COLUMNS) + 1)
+    out = pd.DataFrame([(key[0], -1, *before), (key[0], 1, *new[2:])], columns=_CHANGE_COLUMNS)
+    for c in _INT_FIELDS:
+        out[c] = out[c].astype("Int64")
+    yield out
 
 
 def _contributions(rows: DataFrame, sign: int) -> DataFrame:
@@ -133,46 +169,39 @@ def start_state_rates(spark: SparkSession, registrations: DataFrame, incoming: s
                       available_now: bool = True) -> StreamingQuery:
     """Maintain per-state clean totals of the merged registrations as revisions arrive.
 
-    Batch k reads the winners and totals committed by the latest earlier batch, combines
-    the new revisions into the winners, and for the ids whose winner changed subtracts
-    their rows' old clean contribution and adds the new one. Only registrations rows of
-    changed ids are read (a semi-join on id), so a batch costs in proportion to what it
-    changes, not to the table.
+    Each id's winning revision is kept in the streaming state store
+    (``applyInPandasWithState``); a batch emits only the ids whose winner moved, with
+    the old and the new winner, and those changes are written once per batch. Their
+    registrations rows (a semi-join on id) are evaluated under both winners, and the
+    difference of their clean contributions is added to the previous batch's totals.
+    A batch costs in proportion to what it changes, not to the registrations or to the
+    revision history.
     """
     outputs = BatchOutputs(spark, f"{out_root}/outputs")
     feed = _source(spark, incoming, schema, files_per_batch)
-    winner_schema = WINNERS_TABLE_SCHEMA
+    changes = (feed.select("id", "revised_at", "revision_id", "action", *REVISED_COLUMNS)
+                   .groupBy("id")
+                   .applyInPandasWithState(_advance_winner, CHANGE_SCHEMA, WINNER_STATE_SCHEMA,
+                                           "append", GroupStateTimeout.NoTimeout))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if outputs.committed("totals", batch_id):
             return
-        ensure_checkpoint_dir(spark)
-        earlier = [b for b, _ in outputs.paths("totals") if b < batch_id]
-        if earlier:
-            last = earlier[-1]
-            path_w = dict(outputs.paths("winners"))[last]
-            path_t = dict(outputs.paths("totals"))[last]
-            winners = spark.read.schema(winner_schema).parquet(path_w)
-            totals = spark.read.schema(TOTALS_SCHEMA).parquet(path_t)
-        else:
-            winners = spark.createDataFrame([], winner_schema)
-            totals = _contributions(registrations, 1)
-        fresh = latest_revisions(batch.select("id", *WINNER_FIELDS))
-        combined = latest_revisions(winners.unionByName(fresh))
-        new_w = combined.join(fresh.select("id"), "id", "left_semi").checkpoint(eager=True)
-        old_w = winners.join(new_w.select("id"), "id", "left_semi")
-        changed = sized_lookup(new_w.select("id"))
-        affected = registrations.join(changed, "id", "left_semi")
-        delta = _contributions(apply_winners(affected, new_w), 1).unionByName(
-            _contributions(apply_winners(affected, old_w), -1))
-        new_totals = (totals.unionByName(delta).groupBy(STATE)
+        outputs.write(batch, "changes", batch_id)
+        moved = spark.read.schema(CHANGE_SCHEMA).parquet(dict(outputs.paths("changes"))[batch_id])
+        earlier = [(b, p) for b, p in outputs.paths("totals") if b < batch_id]
+        totals = (spark.read.schema(TOTALS_SCHEMA).parquet(earlier[-1][1]) if earlier
+                  else _contributions(registrations, 1))
+        ids = sized_lookup(moved.select("id").distinct())
+        affected = registrations.join(ids, "id", "left_semi")
+        gained = _contributions(apply_winners(affected, moved.where(F.col("sign") == 1)), 1)
+        lost = _contributions(apply_winners(affected, moved.where(F.col("sign") == -1)), -1)
+        new_totals = (totals.unionByName(gained).unionByName(lost).groupBy(STATE)
                             .agg(F.sum("total").cast("bigint").alias("total"),
                                  F.sum("repairs_needed").cast("bigint").alias("repairs_needed")))
-        all_winners = winners.join(new_w.select("id"), "id", "left_anti").unionByName(new_w)
-        outputs.write(all_winners, "winners", batch_id)
         outputs.write(new_totals, "totals", batch_id)
 
-    return _start(feed, handle, out_root, "append", available_now)
+    return _start(changes, handle, out_root, "append", available_now)
 
 
 def state_rates(spark: SparkSession, out_root: str, min_count: int = 1000) -> DataFrame:
