@@ -24,7 +24,6 @@ from aidlake.operators import clean
 from aidlake.operators.joins import sized_lookup
 from aidlake.operators.revisions import WINNER_FIELDS, apply_winners
 from aidlake.schema import LABEL, REVISED_COLUMNS, STATE
-from aidlake.session import ensure_checkpoint_dir
 from aidlake.streaming.batches import BatchOutputs
 
 
