@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +27,13 @@ def merge_registration_revisions(spark: SparkSession, data_dir: str) -> DataFram
     regs = read_registrations(spark, data_dir)
     feed = read_table(spark, data_dir, "registration_revisions")
     root = run_dir(spark, "revisions")
-    path = tables.store_table(revisions.merge_revisions(regs, feed), root, "registrations_merged")
-    tables.store_table(revisions.merge_report(regs, feed), root, "merge_report")
-    return spark.read.parquet(path)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        merged = pool.submit(tables.store_table, revisions.merge_revisions(regs, feed), root,
+                             "registrations_merged")
+        report = pool.submit(lambda: tables.store_table(revisions.merge_report(regs, feed), root,
+                                                        "merge_report"))
+        report.result()
+        return spark.read.parquet(merged.result())
 
 
 _WINNERS = """
