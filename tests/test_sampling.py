@@ -52,8 +52,9 @@ def test_stratified_quotas_example():
     assert sum(sampling.stratum_quotas({0: 7, 1: 8}, 0.2).values()) == 3
 
 
-def test_split_stratified_sizes(spark, sf_mid):
-    split = feature_jobs.split_stratified(spark, sf_mid).toPandas()
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_split_stratified_sizes(spark, request, which):
+    split = feature_jobs.split_stratified(spark, request.getfixturevalue(which)).toPandas()
     n = len(split)
     assert split.is_test.sum() == -(-n // 5)
     counts = split.groupby("target").size().to_dict()
