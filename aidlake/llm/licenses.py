@@ -136,7 +136,8 @@ def scan(docs: DataFrame, phrases: list[Notice] | None = None, notices: list[Not
     base = F.flatten(F.array(*found[:len(phrases)]))
     share = F.greatest(F.lit(0.0), F.when(F.size(base) > 0, F.lit(1.0)).otherwise(F.lit(0.0)), *[
         F.when(F.size(s) > 0, _share(words, s, n, weights)).otherwise(F.lit(0.0)) for s, n in pairs[len(phrases):]])
-    return read.withColumn("licence", F.struct(
+    # as a generator's output, so that a filter on the result isn't moved below it and worked out twice
+    return read.select("doc", F.explode(F.array(F.struct(
         F.size(words).cast("long").alias("n_words"), base.alias("starts"),
         labels(pairs[:len(phrases)]).alias("base_labels"), labels(pairs).alias("labels"),
-        F.least(share, F.lit(1.0)).alias("score")))
+        F.least(share, F.lit(1.0)).alias("score")))).alias("licence"))

@@ -76,14 +76,16 @@ def measure(docs: DataFrame) -> DataFrame:
                        F.struct(words.alias("words"), lines.alias("lines"), text.alias("text")).alias("quality"))
     words, lines, text = (F.col(f"quality.{part}") for part in ("words", "lines", "text"))
     stop = F.array(*[F.lit(w) for w in STOP_WORDS])
-    counts = read.withColumn("quality", F.struct(
+    # as a generator's output, so that a filter on the measures isn't moved below them, where Spark
+    # would work them out anew for every place that names them
+    counts = read.select("doc", F.explode(F.array(F.struct(
         F.size(words).cast("long").alias("n_words"),
         _without(text, WHITE).cast("long").alias("word_chars"),
         (F.length(text) - _without(text, SYMBOLS)).cast("long").alias("n_symbols"),
         F.size(lines).cast("long").alias("n_lines"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         _repeated_words(words).alias("n_repeat_words"),
-        F.size(F.array_intersect(words, stop)).alias("stop_words")))
+        F.size(F.array_intersect(words, stop)).alias("stop_words")))).alias("quality"))
     q = lambda name: F.col(f"quality.{name}")
     per = lambda a, b: F.coalesce(F.try_divide(a, b), F.lit(0.0))
     return counts.withColumn("quality", F.struct(
