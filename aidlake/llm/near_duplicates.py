@@ -5,7 +5,7 @@
 2. MinHash samples of each set give band keys and an odd sketch: a bitmap in which every sample
    flips one bit. The set bits of two sketches' XOR count how many samples differ, which is most
    precise just where near-duplicates lie.
-3. In each bucket of equal band keys all members are compared with the first one. Sketches
+3. In each bucket of equal band keys all members are compared with the most central one. Sketches
    rule out distant pairs; the rest are confirmed on the full sets.
 4. Buckets whose members are still in several components are compared across components, in
    blocks, again by sketch and then on full sets. Members known to be linked aren't compared.
@@ -109,29 +109,32 @@ def _signatures(nodes: DataFrame, words: int) -> DataFrame:
     return nodes.select("node", F.col("text").cast("binary")).mapInArrow(sign, SIGNATURE_DDL)
 
 
+def _sets(nodes: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """``wanted`` (``node`` and ``pivots``) with the ``shingles`` of each node's text, read again."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingle_set(t, words).view(np.int64) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(found, pa.list_(pa.int64())), batch.column(2)],
+                ["node", "shingles", "pivots"])
+
+    return settle(nodes.select("node", F.col("text").cast("binary").alias("text")).join(wanted, "node")
+                  .select("node", "text", "pivots").mapInArrow(read, SETS_DDL), "near-duplicate-sets")
+
+
 def _confirmed(pairs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     """Of ``a, b`` pairs, those whose full sets are similar enough.
 
-    Texts are read again for the documents in ``pairs`` only. Each set travels once to every
-    first document it is compared with.
+    Each set travels once to every central document it is compared with.
     """
     wanted = (pairs.select(F.col("b").alias("node"), F.col("a").alias("pivot"))
               .union(pairs.select("a", F.lit(None).cast("long"))).groupBy("node")
               .agg(F.collect_set("pivot").alias("pivots")))
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingle_set(t, words).view(np.int64) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found, pa.list_(pa.int64())), batch.column(2)],
-                ["node", "shingles", "pivots"])
-
-    known = settle(nodes.select("node", F.col("text").cast("binary").alias("text")).join(wanted, "node")
-                   .mapInArrow(sets, SETS_DDL), "near-duplicate-sets")
-    first = known.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
+    known = _sets(nodes, wanted, words)
+    centre = known.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     common = F.size(F.array_intersect("left", "right"))
     return (known.select(F.explode("pivots").alias("a"), F.col("node").alias("b"), F.col("shingles").alias("right"))
-            .join(first, "a")
+            .join(centre, "a")
             .select("a", "b", common.cast("long").alias("n"), (F.size("left") + F.size("right")).alias("all"))
             .where(F.lit(100) * F.col("n") >= F.lit(percent) * (F.col("all") - F.col("n")))
             .select("a", "b"))
@@ -143,50 +146,102 @@ def _apart(left: str, right: str) -> F.Column:
                        F.lit(0), lambda total, bits: total + bits)
 
 
-def _first_pairs(members: DataFrame, limit: int) -> DataFrame:
-    """Every bucket's members paired with its first one, unless their sketches are far apart."""
+def _central_pairs(members: DataFrame, limit: int) -> DataFrame:
+    """Every bucket's members paired with its most central one, unless their sketches are far apart.
+
+    The more members share a document's buckets, over all bands, the more central it is. Copies of
+    one original differ from each other more than from it, and its buckets are the fullest.
+    """
     keys = members.select("node", F.explode("bands").alias("band"))
-    first = keys.groupBy("band").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = keys.join(first, "band").where("node > a").select("a", F.col("node").alias("b")).distinct()
+    full = keys.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = settle(keys.join(full, "band"), "near-duplicate-buckets")
+    weight = shared.groupBy("node").agg(F.sum("n").alias("weight"))
+    centre = shared.join(weight, "node").groupBy("band").agg(
+        F.min(F.struct((-F.col("weight")).alias("w"), "node")).alias("c")).select("band", F.col("c.node").alias("a"))
+    pairs = shared.join(centre, "band").where("node <> a").select("a", F.col("node").alias("b")).distinct()
     sketches = members.select("node", "sketch")
     return (pairs.join(sketches.toDF("b", "right"), "b").join(sketches.toDF("a", "left"), "a")
             .where(_apart("left", "right") <= limit).select("a", "b"))
 
 
-def _cross_pairs(members: DataFrame, roots: DataFrame, limit: int) -> DataFrame:
-    """Close pairs of members that share a bucket but not, so far, a component."""
+def _rows(table: pa.Table, column: str) -> np.ndarray:
+    """A column of equally long lists as a matrix."""
+    return table[column].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+
+
+class Block:
+    """Members of one bucket, or two parts of a large one, to be compared across components."""
+
+    def __init__(self, key: tuple, table: pa.Table, limit: int):
+        self.node, self.root, own = (table[c].to_numpy().copy() for c in ("node", "root", "own"))
+        self.sketch, self.bands = _rows(table, "sketch").view(np.uint64), _rows(table, "bands")
+        band, self.i, self.j = (k.as_py() for k in key)
+        self.here = int(np.flatnonzero(self.bands[0] == band)[0])
+        self.left, self.right = np.flatnonzero(own == self.i), np.flatnonzero(own == self.j)
+        self.limit = limit
+
+    def close(self, x: int) -> np.ndarray:
+        """Members of other components near ``x`` by sketch. Pairs count in their first bucket only."""
+        near = self.right[self.root[self.right] != self.root[x]]
+        if self.i == self.j:
+            near = near[self.node[near] > self.node[x]]
+        near = near[np.bitwise_count(self.sketch[near] ^ self.sketch[x]).sum(axis=1) <= self.limit]
+        return near[~(self.bands[near, :self.here] == self.bands[x, :self.here]).any(axis=1)]
+
+
+def _across(members: DataFrame, roots: DataFrame, nodes: DataFrame, limit: int, words: int,
+            percent: int) -> DataFrame:
+    """Links between members that share a bucket but not, so far, a component.
+
+    Buckets with several components are compared in blocks where they lie, first by sketch. Only
+    members with a close partner get their full sets, and only links leave a task.
+    """
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     keys = placed.select("node", "root", F.explode("bands").alias("band"))
-    mixed = (keys.groupBy("band")
-             .agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("r0"), F.max("root").alias("r1"),
-                  F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who"))
-             .where("r0 < r1")
-             # buckets with the same members are compared once
-             .groupBy("n", "who").agg(F.min("band").alias("band")).select("band", "n"))
-    blocks = F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")
-    dealt = (keys.join(mixed, "band").withColumn("blocks", blocks)
+    mixed = keys.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n"), F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 < r1")
+    part = ["band", "i", "j"]
+    signs = members.select("node", "sketch", "bands")
+    dealt = (keys.join(mixed, "band").withColumn("blocks", F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int"))
              .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                     "own", "node", "root")
-             .join(members.select("node", "sketch"), "node"))
-
-    def compare(key: tuple, table: pa.Table) -> pa.Table:
-        node, root, own = (table[c].to_numpy() for c in ("node", "root", "own"))
-        sketch = table["sketch"].combine_chunks().flatten().to_numpy().reshape(len(node), -1).view(np.uint64)
-        i, j = key[1].as_py(), key[2].as_py()
-        left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
-        a, b = [], []
-        for x in left:
-            near = right[(root[right] != root[x]) & ((node[right] > node[x]) | (i != j))]
-            near = near[np.bitwise_count(sketch[near] ^ sketch[x]).sum(axis=1) <= limit]
-            a.append(np.full(len(near), node[x]))
-            b.append(node[near])
-        join = lambda parts: np.concatenate(parts) if parts else np.empty(0, np.int64)
-        a, b = join(a), join(b)
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-    return dealt.groupBy("band", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+                     "own", "node", "root"))
+
+    def pick(key: tuple, table: pa.Table) -> pa.Table:
+        block, chosen = Block(key, table, limit), np.zeros(table.num_rows, bool)
+        for x in block.left:
+            near = block.close(x)
+            chosen[near] = True
+            chosen[x] |= len(near) > 0
+        return table.select([*part, "own", "node", "root"]).filter(pa.array(chosen))
+
+    def link(key: tuple, table: pa.Table) -> pa.Table:
+        block, a, b = Block(key, table, limit), [], []
+        sets = [s.values.to_numpy() for s in table["shingles"]]
+        for x in block.left:
+            near = block.close(x)
+            while len(near):
+                # as many sets at a time as a few megabytes hold
+                size = np.array([len(sets[y]) for y in near])
+                most = max(1, int(np.searchsorted(np.cumsum(size), 1 << 20)))
+                some, size, near = near[:most], size[:most], near[most:]
+                held = np.concatenate([sets[y] for y in some])
+                at = np.minimum(np.searchsorted(sets[x].view(np.uint64), held.view(np.uint64)), len(sets[x]) - 1)
+                common = np.add.reduceat((sets[x][at] == held).astype(np.int64), np.cumsum(size) - size)
+                for y in some[100 * common >= percent * (len(sets[x]) + size - common)]:
+                    if block.root[y] != block.root[x]:
+                        a.append(block.node[x])
+                        b.append(block.node[y])
+                        block.root[block.root == block.root[y]] = block.root[x]
+                near = near[block.root[near] != block.root[x]]
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    picked = settle(dealt.join(signs, "node").groupBy(*part).applyInArrow(
+        pick, "band long, i int, j int, own int, node long, root long"), "near-duplicate-close")
+    wanted = picked.select("node").distinct().withColumn("pivots", F.array().cast("array<long>"))
+    sets = _sets(nodes, wanted, words).select("node", "shingles")
+    return picked.join(signs, "node").join(sets, "node").groupBy(*part).applyInArrow(link, "a long, b long")
 
 
 def number_rows(docs: DataFrame) -> DataFrame:
@@ -209,12 +264,10 @@ def duplicate_groups(nodes: DataFrame, words: int = 5, percent: int = 80) -> Dat
         F.min("node").alias("node"), F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch")),
         "near-duplicate-classes")
     limit = sketch_limit(percent)
-    links = settle(_confirmed(_first_pairs(members, limit), nodes, words, percent), "near-duplicate-links")
+    links = settle(_confirmed(_central_pairs(members, limit), nodes, words, percent), "near-duplicate-links")
     roots = connected_components(links)
-    across = settle(_cross_pairs(members, roots, limit), "near-duplicate-pairs")
-    if not across.isEmpty():
-        more = _confirmed(across, nodes, words, percent)
-        roots = connected_components(roots.toDF("a", "b").union(more))
+    more = _across(members, roots, nodes, limit, words, percent)
+    roots = connected_components(roots.toDF("a", "b").union(more))
     classes = (members.select("digest", "node").join(roots, "node", "left")
                .select("digest", F.coalesce("root", "node").alias("root")))
     rows = (signed.select("node", "n_shingles", "digest").join(nodes.select("node", "doc_id"), "node")
