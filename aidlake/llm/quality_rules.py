@@ -36,30 +36,30 @@ RULES = [
 BASE_RULES = {"n_words", "repeat_word_percent"}
 
 WORD = r"[^\x20\x09-\x0D]+"
-WHITE = " \t\n\x0b\x0c\r"
-SYMBOLS = "#*$%&|<>"
+SYMBOL = "[#*$%&|<>]"
 
 
-def _without(text: Column, chars: str) -> Column:
-    return F.length(F.translate(text, chars, ""))
+def _windows(words: Column) -> Column:
+    """Hashes of all runs of three words, in order."""
+    return F.when(F.size(words) >= 3, F.transform(
+        F.sequence(F.lit(0), F.size(words) - 3),
+        lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))).otherwise(
+            F.array().cast("array<long>"))
 
 
-def _repeated_words(words: Column) -> Column:
+def _repeated_words(windows: Column) -> Column:
     """Words that lie in a three-word window which the text holds more than once.
 
-    Windows are sorted by their hash, so equal ones are neighbours; a window counts if either
-    neighbour equals it.
+    Only where some window repeats are they sorted, with their places, so that equal ones are
+    neighbours; a window counts if either neighbour equals it.
     """
-    windows = F.when(F.size(words) >= 3, F.transform(
-        F.sequence(F.lit(0), F.size(words) - 3),
-        lambda i: F.struct(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("h"),
-                           i.alias("at"))))
-    ordered = F.sort_array(windows)
-    same = F.zip_with(ordered, F.slice(ordered, 2, F.greatest(F.size(ordered) - 1, F.lit(0))),
+    ordered = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("at"))))
+    same = F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)),
                       lambda x, y: F.when(x.h == y.h, F.array(x.at, y.at)))
     starts = F.array_distinct(F.flatten(F.filter(same, lambda x: x.isNotNull())))
     covered = F.flatten(F.transform(starts, lambda i: F.array(i, i + 1, i + 2)))
-    return F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long")
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows),
+                  F.size(F.array_distinct(covered))).otherwise(F.lit(0)).cast("long")
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -71,20 +71,22 @@ def measure(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
-    lines = F.filter(F.split(text, "\n"), lambda line: _without(line, WHITE) > 0)
-    read = docs.select(F.struct("*").alias("doc"),
-                       F.struct(words.alias("words"), lines.alias("lines"), text.alias("text")).alias("quality"))
-    words, lines, text = (F.col(f"quality.{part}") for part in ("words", "lines", "text"))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    read = docs.select(F.struct("*").alias("doc"), F.struct(
+        words.alias("words"), lines.alias("lines"), F.regexp_count(text, F.lit(SYMBOL)).alias("n_symbols"))
+        .alias("quality"))
+    words, lines = F.col("quality.words"), F.col("quality.lines")
+    read = read.withColumn("quality", F.struct("quality.*", _windows(words).alias("windows")))
     stop = F.array(*[F.lit(w) for w in STOP_WORDS])
     # as a generator's output, so that a filter on the measures isn't moved below them, where Spark
     # would work them out anew for every place that names them
     counts = read.select("doc", F.explode(F.array(F.struct(
         F.size(words).cast("long").alias("n_words"),
-        _without(text, WHITE).cast("long").alias("word_chars"),
-        (F.length(text) - _without(text, SYMBOLS)).cast("long").alias("n_symbols"),
+        F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+        F.col("quality.n_symbols").cast("long").alias("n_symbols"),
         F.size(lines).cast("long").alias("n_lines"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-        _repeated_words(words).alias("n_repeat_words"),
+        _repeated_words(F.col("quality.windows")).alias("n_repeat_words"),
         F.size(F.array_intersect(words, stop)).alias("stop_words")))).alias("quality"))
     q = lambda name: F.col(f"quality.{name}")
     per = lambda a, b: F.coalesce(F.try_divide(a, b), F.lit(0.0))
