@@ -12,32 +12,31 @@ import functools
 import json
 import os
 import re
-
-import numpy as np
+import struct
 
 # White space as Unicode defines it, which is what the tokenizers' \s means.
 SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Letters and numbers below U+02B0, where no character composes with its neighbour.
 LETTER = "a-zA-Z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u02af"
 NUMBER = "0-9\xb2\xb3\xb9\xbc-\xbe"
-CONTRACTION = "'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])"
-LOWER_CONTRACTION = "'(?:[stmd]|re|ve|ll)"
+CONTRACTION = "'(?:[stmd]|re|ve|ll)"
 
-# Texts with a character outside this range are cut at white space only. U+0130 becomes two
-# characters in lower case, so it is outside as well.
-WIDE = re.compile("[^\x00-\u012f\u0131-\u02af]")
+# Texts with a character outside this range are cut at white space only. The three
+# within it whose lower case lies beyond it are outside as well.
+WIDE = re.compile("[^\x00-\u012f\u0131-\u0239\u023b-\u023d\u023f-\u02af]")
 
 WORD_PIECES = re.compile(f"{CONTRACTION}|[{LETTER}]+|[{NUMBER}]|[^{LETTER}{NUMBER}{SPACE}]+")
 WORD_CHUNKS = re.compile("[^ \n]+")
 BYTE_PIECES = re.compile(
-    f"{LOWER_CONTRACTION}| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^{LETTER}{NUMBER}{SPACE}]+"
+    f"{CONTRACTION}| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^{LETTER}{NUMBER}{SPACE}]+"
     f"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 BYTE_CHUNKS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 # The split pattern of the word-end layout, as its JSON file states it.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# Entries a worker keeps before it starts afresh: about 100 MB.
+# Entries a worker gathers before it sets them aside: about 100 MB. One such generation is kept, and
+# what is still in use moves on from it without being encoded again.
 CACHE_ENTRIES = 600_000
 
 
@@ -67,7 +66,9 @@ class Pieces:
         added = "<" in text and any(x in text for x in self.added)
         if self.layout == "word":
             # an added token has no white space, so a chunk holds it whole
-            return (WORD_CHUNKS if added or WIDE.search(text) else WORD_PIECES).findall(text)
+            if added or WIDE.search(text):
+                return WORD_CHUNKS.findall(text)
+            return WORD_PIECES.findall(text.lower())
         if self.layout == "byte" and not added:
             return (BYTE_CHUNKS if WIDE.search(text) else BYTE_PIECES).findall(text)
         return [text] if text else []
@@ -84,12 +85,16 @@ class IdCache(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.pieces = Pieces(tokenizer_json)
         self.entries = entries
+        self.aside: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        found = np.array(ids, dtype="<u4").tobytes()
+        found = self.aside.get(piece)
+        if found is None:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+            found = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) <= 64:
             if len(self) >= self.entries:
+                self.aside = dict(self)
                 self.clear()
             self[piece] = found
         return found
