@@ -25,6 +25,8 @@ BLOCK_WORDS = 4096
 LEAST_BLOCKS = 256
 # Rows ranked together; ranks across stretches come from their counts.
 STRETCH = 65_536
+# Documents of a source placed together.
+GROUP_DOCS = 8_192
 
 WHITE = r"[^\x20\x09-\x0D]+"
 
@@ -112,7 +114,7 @@ def block_parts(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     held = with_source(sized.where("size > 0"), sources).select(
         "node", "size", "doc.doc_id", "k", "n_docs", "block_words")
     held = (held.withColumn("h", F.xxhash64(F.lit(seed), "doc_id", "size"))
-            .withColumn("group", F.pmod("h", F.floor(F.col("n_docs") / STRETCH) + 1)))
+            .withColumn("group", F.pmod("h", F.floor(F.col("n_docs") / GROUP_DOCS) + 1)))
     sums = held.groupBy("k", "group").agg(F.sum("size").alias("n"))
     earlier = Window.partitionBy("k").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.select("k", "group", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
