@@ -71,12 +71,11 @@ def impute_from_groups(df: DataFrame, medians: DataFrame, group_col: str = STATE
 
     The value becomes a double; reported zeros and negatives stay. ``medians`` holds one
     row per group; it is materialised and broadcast when its row count is small, else
-    joined with a shuffle. Group keys compare with NULL-safe equality, so a NULL group
-    finds the median of the NULL group.
+    joined with a shuffle. A row without a group has no median and gets ``default``.
     """
     lookup = sized_lookup(
         medians.select(F.col(group_col).alias("_grp"), F.col(median_col).alias("_med")))
-    joined = df.join(lookup, F.col(group_col).eqNullSafe(F.col("_grp")), "left")
+    joined = df.join(lookup, F.col(group_col) == F.col("_grp"), "left")
     raw = F.col(value_col)
     return (joined
             .withColumns({

@@ -1,7 +1,7 @@
 """Exact-size seeded samples and train/test splits that do not depend on partitioning.
 
 Each row gets a pseudo-random 64-bit key, a hash of the seed and the row's stable
-position (file and row index). Choosing the k rows with the smallest keys gives a
+identity (its content and its number among exact copies). Choosing the k rows with the smallest keys gives a
 uniform sample of exactly k rows, the same for the same seed whatever the partitioning.
 
 The k-th smallest key is found without sorting the table: a histogram of the key's top

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aidlake.operators import analytics
 from aidlake.plans.cleaning_jobs import load_clean
-from aidlake.plans.sql_text import CLEAN_CTE, pct_sql
 from aidlake.sources.registrations import read_table
 
 MIN_STATE_ROWS = 1000
@@ -18,151 +17,44 @@ def repair_rate_by_state(spark: SparkSession, data_dir: str,
     return analytics.repair_rate_by_state(load_clean(spark, data_dir, with_income=False), min_count)
 
 
-REPAIR_RATE_BY_STATE_SQL = CLEAN_CTE + f"""
-SELECT damagedStateAbbreviation AS state, COUNT(*) AS total,
-       CAST(SUM(habitabilityRepairsRequired) AS BIGINT) AS repairs_needed,
-       {pct_sql('SUM(habitabilityRepairsRequired)', 'COUNT(*)')} AS repair_rate_pct
-FROM clean GROUP BY damagedStateAbbreviation HAVING COUNT(*) >= {MIN_STATE_ROWS}
-ORDER BY repair_rate_pct DESC, state
-"""
-
-
 def rate_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.rate_bands(repair_rate_by_state(spark, data_dir))
 
 
-RATE_BANDS_SQL = f"""
-WITH q1 AS ({REPAIR_RATE_BY_STATE_SQL})
-SELECT *, repair_rate_pct > 40.0 AS above_40 FROM q1
-"""
-
-
 def damage_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.damage_type_breakdown(load_clean(spark, data_dir, with_income=False))
 
 
-DAMAGE_TYPE_BREAKDOWN_SQL = CLEAN_CTE + f"""
-SELECT habitabilityRepairsRequired AS repairs_required, COUNT(*) AS n,
-       {pct_sql('SUM(floodDamage)', 'COUNT(floodDamage)')} AS pct_flood,
-       {pct_sql('SUM(foundationDamage)', 'COUNT(foundationDamage)')} AS pct_foundation,
-       {pct_sql('SUM(roofDamage)', 'COUNT(roofDamage)')} AS pct_roof,
-       {pct_sql('SUM(destroyed)', 'COUNT(destroyed)')} AS pct_destroyed,
-       {pct_sql('SUM(waterLevel)', 'COUNT(waterLevel)', digits=2, scale=1)} AS avg_water_level,
-       ROUND(AVG(rpfvl), 2) AS avg_rpfvl
-FROM clean GROUP BY habitabilityRepairsRequired ORDER BY repairs_required
-"""
-
-
 def damage_rates_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.damage_rates_long(damage_type_breakdown(spark, data_dir))
 
 
-DAMAGE_RATES_LONG_SQL = f"""
-WITH q2 AS ({DAMAGE_TYPE_BREAKDOWN_SQL}),
-long AS (
-  SELECT 'Flood' AS damage_type, repairs_required, pct_flood AS pct FROM q2
-  UNION ALL SELECT 'Foundation', repairs_required, pct_foundation FROM q2
-  UNION ALL SELECT 'Roof', repairs_required, pct_roof FROM q2
-  UNION ALL SELECT 'Destroyed', repairs_required, pct_destroyed FROM q2)
-SELECT damage_type,
-       MAX(CASE WHEN repairs_required = 0 THEN pct END) AS pct_no_repairs,
-       MAX(CASE WHEN repairs_required = 1 THEN pct END) AS pct_repairs
-FROM long GROUP BY damage_type
-"""
-
-
 def income_by_repair_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.income_by_repair_status(load_clean(spark, data_dir))
 
 
-INCOME_BY_REPAIR_STATUS_SQL = CLEAN_CTE + """
-SELECT CAST(grossIncome AS DOUBLE) AS grossIncome, habitabilityRepairsRequired
-FROM clean WHERE grossIncome_imputed = 0 AND grossIncome > 0 AND grossIncome < 200000
-"""
-
-
 def repair_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.repair_by_tenure(load_clean(spark, data_dir))
 
 
-REPAIR_BY_TENURE_SQL = CLEAN_CTE + f"""
-SELECT ownRent, COUNT(*) AS total,
-       CAST(SUM(habitabilityRepairsRequired) AS BIGINT) AS repairs_needed,
-       {pct_sql('SUM(habitabilityRepairsRequired)', 'COUNT(*)')} AS repair_rate_pct,
-       ROUND(AVG(grossIncome), 0) AS avg_income
-FROM clean WHERE ownRent IN ('Owner', 'Renter')
-GROUP BY ownRent ORDER BY repair_rate_pct DESC
-"""
-
-
 def income_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.income_histogram(income_by_repair_status(spark, data_dir))
 
 
-INCOME_HISTOGRAM_SQL = f"""
-WITH q3 AS ({INCOME_BY_REPAIR_STATUS_SQL}),
-stats AS (
-  SELECT habitabilityRepairsRequired AS label, COUNT(*) AS rows_n,
-         CASE WHEN MIN(grossIncome) = MAX(grossIncome) THEN MIN(grossIncome) - 0.5
-              ELSE MIN(grossIncome) END AS lo,
-         CASE WHEN MIN(grossIncome) = MAX(grossIncome) THEN MAX(grossIncome) + 0.5
-              ELSE MAX(grossIncome) END AS hi
-  FROM q3 GROUP BY habitabilityRepairsRequired),
-binned AS (
-  SELECT s.label, LEAST(GREATEST(CAST(FLOOR((q.grossIncome - s.lo) / ((s.hi - s.lo) / 60)) AS BIGINT) + 1, 1), 60) AS bin
-  FROM q3 q JOIN stats s ON q.habitabilityRepairsRequired = s.label),
-counts AS (SELECT label, bin, COUNT(*) AS n FROM binned GROUP BY label, bin),
-grid AS (SELECT s.*, g.bin FROM stats s, (SELECT CAST(range AS BIGINT) AS bin FROM range(1, 61)) g)
-SELECT CAST(grid.label AS BIGINT) AS label, grid.bin,
-       grid.lo + (grid.bin - 1) * ((grid.hi - grid.lo) / 60) AS bin_start,
-       grid.lo + grid.bin * ((grid.hi - grid.lo) / 60) AS bin_end,
-       CAST(COALESCE(c.n, 0) AS BIGINT) AS n,
-       COALESCE(c.n, 0) / (grid.rows_n * ((grid.hi - grid.lo) / 60)) AS density
-FROM grid LEFT JOIN counts c ON grid.label = c.label AND grid.bin = c.bin
-"""
-
-
 def income_median_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.median_by_class(income_by_repair_status(spark, data_dir))
 
 
-INCOME_MEDIAN_BY_CLASS_SQL = f"""
-WITH q3 AS ({INCOME_BY_REPAIR_STATUS_SQL})
-SELECT habitabilityRepairsRequired AS label, COUNT(*) AS n,
-       CAST(median(grossIncome) AS DOUBLE) AS median_income
-FROM q3 GROUP BY habitabilityRepairsRequired
-"""
-
-
 def repair_rate_by_disaster(spark: SparkSession, data_dir: str) -> DataFrame:
     disasters = read_table(spark, data_dir, "disasters")
     return analytics.repair_rate_by_disaster(load_clean(spark, data_dir, with_income=False),
                                              disasters)
 
 
-REPAIR_RATE_BY_DISASTER_SQL = CLEAN_CTE + f"""
-, rates AS (
-  SELECT disasterNumber, COUNT(*) AS total,
-         CAST(SUM(habitabilityRepairsRequired) AS BIGINT) AS repairs_needed
-  FROM clean GROUP BY disasterNumber)
-SELECT r.disasterNumber, d.title, d.state, r.total, r.repairs_needed,
-       {pct_sql('r.repairs_needed', 'r.total')} AS repair_rate_pct
-FROM rates r LEFT JOIN disasters d ON r.disasterNumber = d.disasterNumber
-"""
-
-
 def repair_rate_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.repair_rate_by_city(load_clean(spark, data_dir, with_income=False))
 
 
-REPAIR_RATE_BY_CITY_SQL = CLEAN_CTE + f"""
-SELECT damagedStateAbbreviation AS state, damagedCity AS city, COUNT(*) AS total,
-       CAST(SUM(habitabilityRepairsRequired) AS BIGINT) AS repairs_needed,
-       {pct_sql('SUM(habitabilityRepairsRequired)', 'COUNT(*)')} AS repair_rate_pct
-FROM clean GROUP BY damagedStateAbbreviation, damagedCity
-"""
-
-
 def repair_rate_by_census_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair rate per census block id (NULL blocks form one group)."""
     rates = analytics.grouped_rate(load_clean(spark, data_dir, with_income=False),
@@ -170,9 +62,3 @@ def repair_rate_by_census_block(spark: SparkSession, data_dir: str) -> DataFrame
     return rates.select("censusBlockId", "total", "repairs_needed", "repair_rate_pct")
 
 
-REPAIR_RATE_BY_CENSUS_BLOCK_SQL = CLEAN_CTE + f"""
-SELECT censusBlockId, COUNT(*) AS total,
-       CAST(SUM(habitabilityRepairsRequired) AS BIGINT) AS repairs_needed,
-       {pct_sql('SUM(habitabilityRepairsRequired)', 'COUNT(*)')} AS repair_rate_pct
-FROM clean GROUP BY censusBlockId
-"""

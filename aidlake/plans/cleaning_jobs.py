@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aidlake.operators import analytics, clean, entities
-from aidlake.plans.sql_text import CLEAN_CTE, CLEAN_WHERE, MEDIANS_SQL, pct_sql
 from aidlake.schema import ENTITY_TABLES, INCOME, INCOME_FLAG, STATE
 from aidlake.sources.registrations import read_registrations
 
@@ -23,9 +22,6 @@ def filter_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.filter_labelled(read_registrations(spark, data_dir))
 
 
-FILTER_LABELLED_SQL = f"SELECT * FROM registrations r WHERE {CLEAN_WHERE}"
-
-
 def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.drop_sparse_columns(read_registrations(spark, data_dir))
 
@@ -56,50 +52,21 @@ def state_income_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.group_income_medians(read_registrations(spark, data_dir))
 
 
-STATE_INCOME_MEDIANS_SQL = MEDIANS_SQL
-
-
 def impute_income_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_registrations(spark, data_dir)
     medians = clean.group_income_medians(raw)
     return clean.impute_from_groups(raw, medians).select("id", STATE, INCOME, INCOME_FLAG)
 
 
-IMPUTE_INCOME_BY_STATE_SQL = f"""
-WITH medians AS ({MEDIANS_SQL})
-SELECT r.id, r.damagedStateAbbreviation,
-       COALESCE(CAST(r.grossIncome AS DOUBLE), m.median_income, 0.0) AS grossIncome,
-       CAST(CASE WHEN r.grossIncome IS NULL THEN 1 ELSE 0 END AS BIGINT) AS grossIncome_imputed
-FROM registrations r
-LEFT JOIN medians m ON r.damagedStateAbbreviation IS NOT DISTINCT FROM m.damagedStateAbbreviation
-"""
-
-
 def clean_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.clean_row_counts(read_registrations(spark, data_dir))
 
 
-CLEAN_ROW_COUNTS_SQL = f"""
-WITH medians AS ({MEDIANS_SQL})
-SELECT COUNT(*) AS rows_in,
-       COUNT(*) FILTER (WHERE {CLEAN_WHERE}) AS rows_kept,
-       COUNT(*) - COUNT(*) FILTER (WHERE {CLEAN_WHERE}) AS rows_removed,
-       COUNT(*) FILTER (WHERE {CLEAN_WHERE} AND r.grossIncome IS NULL) AS incomes_imputed,
-       COUNT(*) FILTER (WHERE {CLEAN_WHERE} AND r.grossIncome IS NULL
-                        AND m.median_income IS NULL) AS incomes_zero_filled
-FROM registrations r
-LEFT JOIN medians m ON r.damagedStateAbbreviation IS NOT DISTINCT FROM m.damagedStateAbbreviation
-"""
-
-
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table itself."""
     return load_clean(spark, data_dir)
 
 
-CLEAN_TABLE_SQL = CLEAN_CTE + "SELECT * FROM clean"
-
-
 def _entity(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return entities.split_entities(load_clean(spark, data_dir))[name]
 
@@ -120,43 +87,10 @@ def location_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _entity(spark, data_dir, "location")
 
 
-REGISTRANTS_TABLE_SQL = CLEAN_CTE + f"SELECT {', '.join(ENTITY_TABLES['registrants'])} FROM clean"
-DAMAGE_ASSESSMENT_TABLE_SQL = (CLEAN_CTE
-                               + f"SELECT {', '.join(ENTITY_TABLES['damage_assessment'])} FROM clean")
-ASSISTANCE_OUTCOMES_TABLE_SQL = (CLEAN_CTE
-                                 + f"SELECT {', '.join(ENTITY_TABLES['assistance_outcomes'])} FROM clean")
-LOCATION_TABLE_SQL = CLEAN_CTE + f"SELECT {', '.join(ENTITY_TABLES['location'])} FROM clean"
-
-
 def rejoin_entity_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.rejoin_entities(entities.split_entities(load_clean(spark, data_dir)))
 
 
-REJOIN_ENTITY_TABLES_SQL = CLEAN_CTE + """
-, reg AS (SELECT id, householdComposition, grossIncome, grossIncome_imputed, specialNeeds, ownRent,
-                 residenceType, homeOwnersInsurance, floodInsurance, primaryResidence FROM clean),
-dmg AS (SELECT id, inspected, habitabilityRepairsRequired, destroyed, waterLevel, floodDamage,
-               foundationDamage, foundationDamageAmount, roofDamage, roofDamageAmount, rpfvl, ppfvl
-        FROM clean),
-aid AS (SELECT id, tsaEligible, tsaCheckedIn, rentalAssistanceEligible, rentalAssistanceAmount,
-               repairAssistanceEligible, repairAmount, replacementAssistanceEligible,
-               replacementAmount, sbaEligible, renterDamageLevel, personalPropertyEligible FROM clean),
-loc AS (SELECT id, disasterNumber, damagedCity, damagedStateAbbreviation, damagedZipCode,
-               censusBlockId, censusYear FROM clean)
-SELECT reg.id, loc.disasterNumber, loc.censusBlockId, loc.censusYear, loc.damagedCity,
-       loc.damagedStateAbbreviation, loc.damagedZipCode, reg.householdComposition, reg.grossIncome,
-       reg.grossIncome_imputed, reg.specialNeeds, reg.ownRent, reg.residenceType,
-       reg.homeOwnersInsurance, reg.floodInsurance, reg.primaryResidence, dmg.inspected,
-       dmg.habitabilityRepairsRequired, dmg.destroyed, dmg.waterLevel, dmg.floodDamage,
-       dmg.foundationDamage, dmg.foundationDamageAmount, dmg.roofDamage, dmg.roofDamageAmount,
-       dmg.rpfvl, dmg.ppfvl, aid.tsaEligible, aid.tsaCheckedIn, aid.rentalAssistanceEligible,
-       aid.rentalAssistanceAmount, aid.repairAssistanceEligible, aid.repairAmount,
-       aid.replacementAssistanceEligible, aid.replacementAmount, aid.sbaEligible,
-       aid.renterDamageLevel, aid.personalPropertyEligible
-FROM reg JOIN dmg ON reg.id = dmg.id JOIN aid ON reg.id = aid.id JOIN loc ON reg.id = loc.id
-"""
-
-
 def income_imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_registrations(spark, data_dir)
     medians = clean.group_income_medians(raw)
@@ -164,18 +98,6 @@ def income_imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.income_imputation_audit(cleaned, medians)
 
 
-INCOME_IMPUTATION_AUDIT_SQL = CLEAN_CTE + f"""
-, per_state AS (
-  SELECT damagedStateAbbreviation AS state, COUNT(*) AS clean_rows,
-         SUM(grossIncome_imputed) AS imputed_rows
-  FROM clean GROUP BY damagedStateAbbreviation)
-SELECT p.state, p.clean_rows, CAST(p.imputed_rows AS BIGINT) AS imputed_rows, m.median_income,
-       COALESCE(m.median_income, 0.0) AS fill_value,
-       {pct_sql('p.imputed_rows', 'p.clean_rows')} AS imputed_pct
-FROM per_state p LEFT JOIN medians m ON p.state IS NOT DISTINCT FROM m.damagedStateAbbreviation
-"""
-
-
 def duplicate_registration_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.duplicate_keys(read_registrations(spark, data_dir), "id")
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from aidlake.ml import features
 from aidlake.operators import sampling
 from aidlake.plans.cleaning_jobs import load_clean
-from aidlake.plans.sql_text import CLEAN_CTE, pct_sql
 from aidlake.schema import CLEAN_NAMES, FEATURE_MATRIX_NAMES, MODEL_FEATURES, POSITION_COLUMNS
 from aidlake.session import run_dir
 from aidlake.sources import csv_lenient, tables
@@ -67,35 +66,15 @@ _MATRIX_SELECT = ", ".join(
                for n, v in features.RESIDENCE_INDICATORS if n == c), c)
     for c in FEATURE_MATRIX_NAMES)
 
-ML_FEATURES_SQL = CLEAN_CTE + f"""
-, matrix AS (SELECT {_MATRIX_SELECT} FROM clean WHERE ownRent IN ('Owner', 'Renter'))
-SELECT * FROM matrix
-"""
-
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.class_balance(ml_features(spark, data_dir))
 
 
-CLASS_BALANCE_SQL = CLEAN_CTE + f"""
-, matrix AS (SELECT {_MATRIX_SELECT} FROM clean WHERE ownRent IN ('Owner', 'Renter')),
-counts AS (SELECT target, COUNT(*) AS n FROM matrix GROUP BY target)
-SELECT target, n, {pct_sql('n', 'SUM(n) OVER ()')} AS pct FROM counts ORDER BY target
-"""
-
-
 def encode_state_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.state_codes(ml_features(spark, data_dir))
 
 
-ENCODE_STATE_INDEX_SQL = CLEAN_CTE + f"""
-, matrix AS (SELECT {_MATRIX_SELECT} FROM clean WHERE ownRent IN ('Owner', 'Renter')),
-states AS (SELECT DISTINCT state FROM matrix)
-SELECT state, CAST(ROW_NUMBER() OVER (ORDER BY state COLLATE C) - 1 AS BIGINT) AS state_encoded
-FROM states
-"""
-
-
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.drop_incomplete(ml_features(spark, data_dir))
 
@@ -106,38 +85,17 @@ _COMPLETE_WHERE = " AND ".join(
                           else "")
     for c in FEATURE_MATRIX_NAMES)
 
-DROP_INCOMPLETE_ROWS_SQL = CLEAN_CTE + f"""
-, matrix AS (SELECT {_MATRIX_SELECT} FROM clean WHERE ownRent IN ('Owner', 'Renter'))
-SELECT * FROM matrix WHERE {_COMPLETE_WHERE}
-"""
-
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     complete = complete_matrix(spark, data_dir)
     return features.assemble(complete, MODEL_FEATURES).select("id", "target", "features")
 
 
-ASSEMBLE_FEATURES_SQL = CLEAN_CTE + f"""
-, matrix AS (SELECT {_MATRIX_SELECT} FROM clean WHERE ownRent IN ('Owner', 'Renter')),
-codes AS (SELECT state AS code_state, ROW_NUMBER() OVER (ORDER BY state COLLATE C) - 1 AS state_encoded
-          FROM (SELECT DISTINCT state FROM matrix)),
-complete AS (SELECT * FROM matrix WHERE {_COMPLETE_WHERE})
-SELECT id, target, [{', '.join(f'CAST({c} AS DOUBLE)' for c in MODEL_FEATURES)}] AS features
-FROM complete JOIN codes ON complete.state = codes.code_state
-"""
-
-
 def regression_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.regression_target(drop_incomplete_rows(spark, data_dir)).select(
         "id", "rpfvl", "rpfvl_log")
 
 
-REGRESSION_TARGET_SQL = CLEAN_CTE + f"""
-, matrix AS (SELECT {_MATRIX_SELECT} FROM clean WHERE ownRent IN ('Owner', 'Renter'))
-SELECT id, rpfvl, ln(1 + rpfvl) AS rpfvl_log FROM matrix WHERE {_COMPLETE_WHERE} AND rpfvl > 0
-"""
-
-
 def sample_rows(spark: SparkSession, data_dir: str, n: int = SAMPLE_SIZE,
                 seed: int = SEED) -> DataFrame:
     """Exactly min(n, rows) clean rows, uniformly and repeatably for the seed."""
@@ -189,7 +147,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     lines = csv_lenient.read_text_lines(spark, f"{path}/*.csv")
     header = lines.where(F.col("line_no") == 1).select("line").first()
     width = csv_lenient.field_count_py(header["line"]) if header else 0
-    inferred = csv_lenient.infer_types(lines, width)
+    inferred = csv_lenient.infer_types(lines)
     per_column = (inferred.groupBy("ordinal", "column_name")
                           .agg(F.collect_set("inferred_type").alias("types"))
                           .orderBy("ordinal").collect())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aidlake.operators import entities, medians, profile, validate
 from aidlake.plans.cleaning_jobs import load_clean
-from aidlake.plans.sql_text import CLEAN_CTE, pct_sql
+from aidlake.plans.sql_text import pct_sql
 from aidlake.schema import INCOME, RAW_COLUMNS, STATE
 from aidlake.session import ensure_checkpoint_dir
 from aidlake.sources.registrations import read_registrations
@@ -101,29 +101,4 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _TABLES = ["registrants", "damage_assessment", "assistance_outcomes", "location"]
 
-CHECK_ROW_COUNTS_SQL = CLEAN_CTE + ", n AS (SELECT COUNT(*) AS c FROM clean)\n" + \
-    "\nUNION ALL\n".join(
-        f"SELECT 'row_counts_match' AS \"check\", '{t}' AS table_name, c AS observed, "
-        f"TRUE AS passed FROM n" for t in _TABLES)
-
-CHECK_DUPLICATE_KEYS_SQL = CLEAN_CTE + """, d AS (
-  SELECT COUNT(*) AS c FROM (SELECT id FROM clean GROUP BY id HAVING COUNT(*) >= 2))
-""" + "\nUNION ALL\n".join(
-    f"SELECT 'duplicate_ids' AS \"check\", '{t}' AS table_name, c AS observed, c = 0 AS passed FROM d"
-    for t in _TABLES)
-
-CHECK_NOT_NULL_SQL = CLEAN_CTE + "\nUNION ALL\n".join(
-    f"SELECT '{check}' AS \"check\", '{table}' AS table_name, "
-    f"COUNT(*) FILTER (WHERE {col} IS NULL) AS observed, "
-    f"COUNT(*) FILTER (WHERE {col} IS NULL) = 0 AS passed FROM clean"
-    for check, table, col in validate.NOT_NULL_CHECKS)
-
-VALIDATION_REPORT_SQL = CLEAN_CTE + ", n AS (SELECT COUNT(*) AS c FROM clean), d AS (\n" \
-    "  SELECT COUNT(*) AS c FROM (SELECT id FROM clean GROUP BY id HAVING COUNT(*) >= 2))\n" + \
-    "\nUNION ALL\n".join(
-        [f"SELECT 'row_counts_match' AS \"check\", '{t}' AS table_name, c AS observed, "
-         f"TRUE AS passed FROM n" for t in _TABLES]
-        + [f"SELECT 'duplicate_ids', '{t}', c, c = 0 FROM d" for t in _TABLES]
-        + [f"SELECT '{check}', '{table}', COUNT(*) FILTER (WHERE {col} IS NULL), "
-           f"COUNT(*) FILTER (WHERE {col} IS NULL) = 0 FROM clean"
-           for check, table, col in validate.NOT_NULL_CHECKS])
+

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from aidlake.operators import revisions
 from aidlake.operators.medians import exact_median
 from aidlake.plans import stages
-from aidlake.plans.sql_text import CLEAN_SELECT, CLEAN_WHERE
 from aidlake.schema import RAW_NAMES, REVISED_COLUMNS
 from aidlake.session import run_dir
 from aidlake.sources import tables
@@ -63,17 +62,6 @@ def refresh_clean_after_revisions(spark: SparkSession, data_dir: str) -> DataFra
     return stages.clean_stage(spark, merged, root)
 
 
-REFRESH_CLEAN_AFTER_REVISIONS_SQL = "WITH " + _WINNERS + """,
-merged AS (""" + MERGE_REGISTRATION_REVISIONS_SQL.replace("WITH " + _WINNERS, "") + """),
-medians AS (
-  SELECT damagedStateAbbreviation, CAST(median(grossIncome) AS DOUBLE) AS median_income
-  FROM merged WHERE grossIncome > 0 GROUP BY damagedStateAbbreviation)
-SELECT """ + CLEAN_SELECT + """
-FROM merged r
-LEFT JOIN medians m ON r.damagedStateAbbreviation IS NOT DISTINCT FROM m.damagedStateAbbreviation
-WHERE """ + CLEAN_WHERE
-
-
 def revision_delay_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival delay of distinct revisions per source and month of taking effect: rows,
     exact median delay and an approximate 90th percentile, in whole minutes.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aidlake.schema import POSITION_COLUMNS, RAW_NAMES
@@ -15,22 +15,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def with_position(df: DataFrame) -> DataFrame:
-    """Add each row's stable position: a hash of its file and its index in that file.
+    """Add each row's identity: a hash of its content and its number among exact copies.
 
-    The position identifies an input row independently of how Spark splits the files
-    into partitions, so seeded samples and splits keyed on it are repeatable. Only
-    valid directly on a Parquet scan.
+    It depends on the data alone, so seeded samples and splits keyed on it stay the same when
+    a table is moved, rewritten or partitioned anew. Which of several equal rows gets which
+    number makes no difference.
     """
-    return df.select(
-        "*",
-        F.xxhash64(F.col("_metadata.file_path")).alias(POSITION_COLUMNS[0]),
-        F.col("_metadata.row_index").alias(POSITION_COLUMNS[1]),
-    )
+    content = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+    copies = Window.partitionBy(POSITION_COLUMNS[0]).orderBy(POSITION_COLUMNS[0])
+    return (df.withColumn(POSITION_COLUMNS[0], content)
+              .withColumn(POSITION_COLUMNS[1], F.row_number().over(copies).cast("bigint")))
 
 
 def read_registrations(spark: SparkSession, data_dir: str,
                        positioned: bool = False) -> DataFrame:
-    """The raw 42-column registrations table, optionally with row positions."""
+    """The raw 42-column registrations table, optionally with row identities."""
     df = read_table(spark, data_dir, "registrations")
     if positioned:
         return with_position(df).select(*RAW_NAMES, *POSITION_COLUMNS)

@@ -27,13 +27,20 @@ def test_sample_exact_size_and_containment(spark, sf_mid, n):
 
 def test_sample_ignores_partitioning(spark, sf_mid):
     cleaned = load_clean(spark, sf_mid, positioned=True)
-    a = sampling.sample_exact(cleaned, 300, 7).select("_src_row")
-    b = sampling.sample_exact(cleaned.repartition(13), 300, 7).select("_src_row")
-    c = sampling.sample_exact(cleaned, 300, 8).select("_src_row")
+    a = sampling.sample_exact(cleaned, 300, 7).select("_src_file", "_src_row")
+    b = sampling.sample_exact(cleaned.repartition(13), 300, 7).select("_src_file", "_src_row")
+    c = sampling.sample_exact(cleaned, 300, 8).select("_src_file", "_src_row")
     assert _rows(a) == _rows(b)
     assert _rows(a) != _rows(c)
 
 
+def test_split_follows_the_rows_to_another_folder(spark, sf_mid, tmp_path):
+    moved = str(tmp_path / "moved")
+    raw = spark.read.parquet(f"{sf_mid}/registrations.parquet")
+    raw.repartition(7).write.parquet(f"{moved}/registrations.parquet")
+    assert _rows(feature_jobs.split_random(spark, sf_mid)) == _rows(feature_jobs.split_random(spark, moved))
+
+
 def test_sample_rows_job_is_whole_input_when_small(spark, sf_small):
     got = feature_jobs.sample_rows(spark, sf_small)
     assert got.count() == load_clean(spark, sf_small).count()

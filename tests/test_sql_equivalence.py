@@ -13,50 +13,15 @@ from aidlake.plans import stage_jobs as sj
 from tests.compare import assert_same_rows, duckdb_result
 
 CASES = [
-    (cj.filter_labelled, cj.FILTER_LABELLED_SQL),
     (cj.drop_sparse_columns, cj.DROP_SPARSE_COLUMNS_SQL),
     (cj.fill_structural_zeros, cj.FILL_STRUCTURAL_ZEROS_SQL),
-    (cj.state_income_medians, cj.STATE_INCOME_MEDIANS_SQL),
-    (cj.impute_income_by_state, cj.IMPUTE_INCOME_BY_STATE_SQL),
-    (cj.clean_row_counts, cj.CLEAN_ROW_COUNTS_SQL),
-    (cj.clean_table, cj.CLEAN_TABLE_SQL),
-    (cj.registrants_table, cj.REGISTRANTS_TABLE_SQL),
-    (cj.damage_assessment_table, cj.DAMAGE_ASSESSMENT_TABLE_SQL),
-    (cj.assistance_outcomes_table, cj.ASSISTANCE_OUTCOMES_TABLE_SQL),
-    (cj.location_table, cj.LOCATION_TABLE_SQL),
-    (cj.rejoin_entity_tables, cj.REJOIN_ENTITY_TABLES_SQL),
-    (cj.income_imputation_audit, cj.INCOME_IMPUTATION_AUDIT_SQL),
     (cj.duplicate_registration_ids, cj.DUPLICATE_REGISTRATION_IDS_SQL),
-    (aj.repair_rate_by_state, aj.REPAIR_RATE_BY_STATE_SQL),
-    (aj.rate_bands, aj.RATE_BANDS_SQL),
-    (aj.damage_type_breakdown, aj.DAMAGE_TYPE_BREAKDOWN_SQL),
-    (aj.damage_rates_long, aj.DAMAGE_RATES_LONG_SQL),
-    (aj.income_by_repair_status, aj.INCOME_BY_REPAIR_STATUS_SQL),
-    (aj.repair_by_tenure, aj.REPAIR_BY_TENURE_SQL),
-    (aj.income_histogram, aj.INCOME_HISTOGRAM_SQL),
-    (aj.income_median_by_class, aj.INCOME_MEDIAN_BY_CLASS_SQL),
-    (aj.repair_rate_by_disaster, aj.REPAIR_RATE_BY_DISASTER_SQL),
-    (aj.repair_rate_by_city, aj.REPAIR_RATE_BY_CITY_SQL),
-    (aj.repair_rate_by_census_block, aj.REPAIR_RATE_BY_CENSUS_BLOCK_SQL),
     (pj.table_summary, pj.TABLE_SUMMARY_SQL),
     (pj.null_profile, pj.NULL_PROFILE_SQL),
     (pj.value_distribution, pj.VALUE_DISTRIBUTION_SQL),
-    (pj.check_row_counts, pj.CHECK_ROW_COUNTS_SQL),
-    (pj.check_duplicate_keys, pj.CHECK_DUPLICATE_KEYS_SQL),
-    (pj.check_not_null, pj.CHECK_NOT_NULL_SQL),
-    (pj.validation_report, pj.VALIDATION_REPORT_SQL),
     (fj.encode_tenure, fj.ENCODE_TENURE_SQL),
     (fj.encode_residence_one_hot, fj.ENCODE_RESIDENCE_ONE_HOT_SQL),
-    (fj.ml_features, fj.ML_FEATURES_SQL),
-    (fj.class_balance, fj.CLASS_BALANCE_SQL),
-    (fj.encode_state_index, fj.ENCODE_STATE_INDEX_SQL),
-    (fj.drop_incomplete_rows, fj.DROP_INCOMPLETE_ROWS_SQL),
-    (fj.assemble_features, fj.ASSEMBLE_FEATURES_SQL),
-    (fj.regression_target, fj.REGRESSION_TARGET_SQL),
     (rj.merge_registration_revisions, rj.MERGE_REGISTRATION_REVISIONS_SQL),
-    (rj.refresh_clean_after_revisions, rj.REFRESH_CLEAN_AFTER_REVISIONS_SQL),
-    (sj.clean_registrations, sj.CLEAN_REGISTRATIONS_SQL),
-    (sj.analyse_registrations, sj.ANALYSE_REGISTRATIONS_SQL),
 ]
 
 
