@@ -28,6 +28,8 @@ ISLANDS = 3
 EPOCHS = 2
 GENERATIONS = 20
 POPULATION = 4
+# Ids a task gathers before it hands them on.
+WRITE_BYTES = 8 << 20
 
 PIECES_DDL = ("item long, doc_id long, piece int, start long, length long, ids_crc32 long, "
               "ids binary")
@@ -44,18 +46,25 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, item = id_cache(tokenizer_json), TaskContext.get().partitionId() << 36
+        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+        names = [c.split()[0] for c in PIECES_DDL.split(", ")]
+        write = lambda rows: pa.RecordBatch.from_arrays(
+            [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
         for batch in batches:
             rows: list[tuple] = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = encoder.ids(text) + end
+            held = 0
+            for doc, text in zip(batch.column(0), batch.column(1)):
+                ids = encoder.ids(text.as_py()) + end
                 for n, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
-                    rows.append((item, doc, n, at // 4, len(part) // 4, zlib.crc32(part), part))
+                    rows.append((item, doc.as_py(), n, at // 4, len(part) // 4, zlib.crc32(part), part))
                     item += 1
-            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 7, kinds)],
-                [c.split()[0] for c in PIECES_DDL.split(", ")])
+                held += len(ids)
+                if held >= WRITE_BYTES:
+                    yield write(rows)
+                    rows, held = [], 0
+            if rows:
+                yield write(rows)
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
                 .mapInArrow(pieces, PIECES_DDL))

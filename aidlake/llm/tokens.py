@@ -35,9 +35,9 @@ BYTE_CHUNKS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # The split pattern of the word-end layout, as its JSON file states it.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# Entries a worker gathers before it sets them aside: about 100 MB. One such generation is kept, and
+# Entries a worker gathers before it sets them aside: about 50 MB. One such generation is kept, and
 # what is still in use moves on from it without being encoded again.
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 300_000
 
 
 def layout(spec: dict) -> str:

@@ -167,7 +167,7 @@ def score_text(words: set[str], model: Model, known: dict[str, tuple[int, ...]])
     for w in words:
         own = known.get(w)
         if own is None:
-            if len(known) >= 500_000:
+            if len(known) >= 200_000:
                 known.clear()
             own = known[w] = tuple(f for f in word_features(w) if f in model.weights)
         if own:
