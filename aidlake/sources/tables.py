@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,11 +59,23 @@ def store_table(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was ever written there.
+
+    Any other failure to read is raised: taken for an empty table, it would lose what is stored.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Path of the newest committed version of ``name``, or None if never stored."""
-    try:
-        log = spark.read.parquet(f"{root}/{name}/{VERSION_LOG}")
-    except Exception:
+    log = read_if_stored(spark, f"{root}/{name}/{VERSION_LOG}")
+    if log is None:
         return None
     row = log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
     return f"{root}/{name}/{row['version']}" if row else None

@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aidlake.sources.tables import read_if_stored
+
 LOG = "_commits"
 
 
@@ -24,10 +26,7 @@ class BatchOutputs:
         self.root = root.rstrip("/")
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{LOG}")
-        except Exception:
-            return None
+        return read_if_stored(self.spark, f"{self.root}/{LOG}")
 
     def committed(self, name: str, batch_id: int) -> bool:
         log = self._log()
