@@ -48,7 +48,9 @@ def layout(spec: dict) -> str:
         return "byte"
     steps = pre.get("pretokenizers") or [{}]
     kinds = [x["type"] for x in (norm or {}).get("normalizers", [])]
-    if steps[0].get("pattern") == {"Regex": WORD_SPLIT} and kinds == ["NFC", "Replace", "Lowercase"]:
+    to_bytes = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+    if steps[0].get("pattern") == {"Regex": WORD_SPLIT} and steps[1:] == [to_bytes] \
+            and kinds == ["NFC", "Replace", "Lowercase"]:
         return "word"
     return "other"
 
@@ -80,17 +82,30 @@ class IdCache(dict):
     def __init__(self, tokenizer_json: str, entries: int = CACHE_ENTRIES):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
+        to_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.byte_signs = {n: to_bytes(chr(n))[0][0] for n in range(0x2b0)}
         self.pieces = Pieces(tokenizer_json)
         self.entries = entries
         self.aside: dict[str, bytes] = {}
 
+    def _encode(self, piece: str) -> list[int]:
+        """A single word goes straight to the model, as the steps before it would only hand it on in
+        lower case and as byte signs; they take most of the time."""
+        if self.pieces.layout == "word" and not WIDE.search(piece):
+            word = piece.lower()
+            if WORD_PIECES.fullmatch(word):
+                return [t.id for t in self.model.tokenize(word.translate(self.byte_signs))]
+        return self.tokenizer.encode(piece, add_special_tokens=False).ids
+
     def __missing__(self, piece: str) -> bytes:
         found = self.aside.get(piece)
         if found is None:
-            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+            ids = self._encode(piece)
             found = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) <= 64:
             if len(self) >= self.entries:
