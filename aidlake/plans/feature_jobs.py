@@ -9,7 +9,7 @@ from aidlake.ml import features
 from aidlake.operators import sampling
 from aidlake.plans.cleaning_jobs import load_clean
 from aidlake.schema import CLEAN_NAMES, FEATURE_MATRIX_NAMES, MODEL_FEATURES, POSITION_COLUMNS
-from aidlake.session import run_dir
+from aidlake.session import output_dir
 from aidlake.sources import csv_lenient, tables
 from aidlake.sources.registrations import read_registrations
 
@@ -131,7 +131,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_matrix_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the matrix without id as headed CSV and read it back with inferred types."""
     matrix = ml_features(spark, data_dir).drop("id")
-    path, _, _ = tables.export_csv(matrix, run_dir(spark, "exports"), "ml_features")
+    path, _, _ = tables.export_csv(matrix, output_dir(spark, "exports", data_dir), "ml_features")
     return read_csv_inferred(spark, path)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aidlake.operators import entities
 from aidlake.plans.cleaning_jobs import load_clean
 from aidlake.schema import ENTITY_TABLES
-from aidlake.session import ensure_checkpoint_dir, run_dir
+from aidlake.session import ensure_checkpoint_dir, output_dir
 from aidlake.sources import csv_lenient, tables
 from aidlake.sources.registrations import read_registrations, read_table
 
@@ -33,7 +33,7 @@ def csv_read_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_raw_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw registrations as a table in the shared folder and read it back."""
-    root = run_dir(spark, "stored")
+    root = output_dir(spark, "stored", data_dir)
     tables.store_table(read_registrations(spark, data_dir), root, "raw_registrations")
     return tables.read_stored(spark, root, "raw_registrations")
 
@@ -45,7 +45,7 @@ def export_entity_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the four entity tables as headed CSV; one row per table with rows and bytes."""
     ensure_checkpoint_dir(spark)
     cleaned = load_clean(spark, data_dir).checkpoint(eager=True)
-    root = run_dir(spark, "exports")
+    root = output_dir(spark, "exports", data_dir)
     parts = entities.split_entities(cleaned, ENTITY_TABLES)
     with ThreadPoolExecutor(max_workers=len(parts)) as pool:
         written = dict(zip(parts, pool.map(lambda kv: tables.export_csv(kv[1], root, kv[0]),

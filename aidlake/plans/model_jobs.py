@@ -17,7 +17,7 @@ from aidlake.operators import clean
 from aidlake.operators.ranking import rank_by
 from aidlake.plans import feature_jobs
 from aidlake.schema import MODEL_FEATURES, REGISTRATION_TIME_FEATURES
-from aidlake.session import ensure_checkpoint_dir, run_dir, shared_dir, table_path
+from aidlake.session import ensure_checkpoint_dir, output_dir, shared_dir, table_path
 from aidlake.sources import tables
 from aidlake.sources.registrations import read_registrations
 
@@ -128,7 +128,7 @@ def rank_registrations_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = models.score_classifier(model, rows, MODEL_FEATURES).select(
         "id", F.col("probability").alias("risk"))
     ranked = rank_by(scored, [F.col("risk").desc(), F.col("id").asc()], "risk_rank")
-    root = run_dir(spark, "triage")
+    root = output_dir(spark, "triage", data_dir)
     tables.store_table(ranked, root, "risk_ranking")
     return tables.read_stored(spark, root, "risk_ranking")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aidlake.operators import entities, medians, profile, validate
 from aidlake.plans.cleaning_jobs import load_clean
 from aidlake.plans.sql_text import pct_sql
-from aidlake.schema import INCOME, RAW_COLUMNS, STATE
+from aidlake.schema import ENTITY_TABLES, INCOME, RAW_COLUMNS, STATE
 from aidlake.session import ensure_checkpoint_dir
 from aidlake.sources.registrations import read_registrations
 
@@ -77,10 +77,12 @@ def approx_state_income_medians(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def entity_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The four entity tables over one materialised clean table."""
+    """The entity tables over one materialised clean table, with only the columns that are checked."""
     ensure_checkpoint_dir(spark)
-    cleaned = load_clean(spark, data_dir).checkpoint(eager=True)
-    return entities.split_entities(cleaned)
+    checked = ["id", *dict.fromkeys(column for _, _, column in validate.NOT_NULL_CHECKS)]
+    cleaned = load_clean(spark, data_dir).select(*checked).checkpoint(eager=True)
+    return entities.split_entities(cleaned, {
+        name: [c for c in columns if c in checked] for name, columns in ENTITY_TABLES.items()})
 
 
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from aidlake.operators import revisions
 from aidlake.operators.medians import exact_median
 from aidlake.plans import stages
 from aidlake.schema import RAW_NAMES, REVISED_COLUMNS
-from aidlake.session import run_dir
+from aidlake.session import output_dir
 from aidlake.sources import tables
 from aidlake.sources.registrations import read_registrations, read_table
 
@@ -25,7 +25,7 @@ def merge_registration_revisions(spark: SparkSession, data_dir: str) -> DataFram
     """Merge the feed, store the merged table and its counts, and return the table."""
     regs = read_registrations(spark, data_dir)
     feed = read_table(spark, data_dir, "registration_revisions")
-    root = run_dir(spark, "revisions")
+    root = output_dir(spark, "revisions", data_dir)
     with ThreadPoolExecutor(max_workers=2) as pool:
         merged = pool.submit(tables.store_table, revisions.merge_revisions(regs, feed), root,
                              "registrations_merged")
@@ -56,7 +56,7 @@ def refresh_clean_after_revisions(spark: SparkSession, data_dir: str) -> DataFra
     """Merge the feed, then rebuild the clean and entity tables from the merged rows."""
     regs = read_registrations(spark, data_dir)
     feed = read_table(spark, data_dir, "registration_revisions")
-    root = run_dir(spark, "refresh")
+    root = output_dir(spark, "refresh", data_dir)
     tables.store_table(revisions.merge_revisions(regs, feed), root, "registrations_merged")
     merged = tables.read_stored(spark, root, "registrations_merged")
     return stages.clean_stage(spark, merged, root)

@@ -8,6 +8,7 @@ read back from storage. Parameters - paths, thresholds, seeds - are arguments.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -197,47 +198,62 @@ def model_stage(spark: SparkSession, matrix_root: str, out_root: str,
 STAGES = ["load", "clean", "analyse", "model"]
 
 
-def _done(spark: SparkSession, out_root: str, stage: str) -> int | None:
+def run_key(spark: SparkSession, csv_paths: str | Sequence[str], settings: RunSettings) -> str:
+    """Identifies a run's delivered files (path, size, time of change) and settings."""
+    files = spark.read.format("binaryFile").load(csv_paths)
+    listing = files.agg(F.count(F.lit(1)), F.sum(
+        F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))).first()
+    return hashlib.sha256(repr((tuple(listing), settings)).encode()).hexdigest()
+
+
+def _done(spark: SparkSession, out_root: str, stage: str, key: str) -> int | None:
     path = tables.current_version(spark, f"{out_root}/_progress", stage)
-    return None if path is None else int(spark.read.parquet(path).first()["rows_out"])
+    row = None if path is None else spark.read.parquet(path).first()
+    return row["rows_out"] if row and row["run_key"] == key else None
 
 
-def _mark(spark: SparkSession, out_root: str, stage: str, rows_out: int) -> None:
-    tables.store_table(spark.createDataFrame([(stage, rows_out)], "stage string, rows_out bigint"),
+def _mark(spark: SparkSession, out_root: str, stage: str, rows_out: int, key: str) -> None:
+    tables.store_table(spark.createDataFrame([(stage, rows_out, key)],
+                                             "stage string, rows_out bigint, run_key string"),
                        f"{out_root}/_progress", stage)
 
 
+def run_stage(spark: SparkSession, stage: str, out_root: str, csv_paths: str | Sequence[str] = (),
+              settings: RunSettings | None = None) -> int:
+    """Run one stage from what the earlier ones stored under ``out_root``; returns its row count.
+
+    Only ``load`` reads ``csv_paths``. Each output replaces the stage's earlier one.
+    """
+    s, out = settings or RunSettings(), f"{out_root}/{stage}"
+    if stage == "load":
+        return load_stage(spark, csv_paths, out, s).count()
+    if stage == "clean":
+        raw = tables.read_stored(spark, f"{out_root}/load", "raw_registrations")
+        return clean_stage(spark, raw, out).count()
+    if stage == "analyse":
+        return analyse_stage(spark, tables.read_stored(spark, f"{out_root}/clean", "clean"), out, s).count()
+    if stage == "model":
+        report = model_stage(spark, f"{out_root}/analyse", out, s)
+        return int(report.where("model = 'classifier' AND metric = 'n_test'").first()["value"])
+    raise ValueError(f"unknown stage {stage!r}; stages are {', '.join(STAGES)}")
+
+
 def full_run(spark: SparkSession, csv_paths: str | Sequence[str], out_root: str,
              settings: RunSettings | None = None) -> DataFrame:
     """Load, clean, analyse and model in order, resumable after a stop.
 
-    A stage's completion is recorded only after all its outputs are stored; a rerun
-    with the same ``out_root`` skips recorded stages and redoes the first unrecorded
-    one from its stored inputs. Returns ``stage, status, rows_out``.
+    A stage's completion is recorded only after all its outputs are stored. A rerun over the same
+    files and settings skips recorded stages and redoes the first unrecorded one from its stored
+    inputs; new or changed files, or other settings, run all stages again and replace their
+    outputs. Returns ``stage, status, rows_out``.
     """
     s = settings or RunSettings()
-    root = {name: f"{out_root}/{name}" for name in STAGES}
-    counts: dict[str, int] = {}
-
-    if (n := _done(spark, out_root, "load")) is None:
-        n = load_stage(spark, csv_paths, root["load"], s).count()
-        _mark(spark, out_root, "load", n)
-    counts["load"] = n
-    if (n := _done(spark, out_root, "clean")) is None:
-        raw = tables.read_stored(spark, root["load"], "raw_registrations")
-        n = clean_stage(spark, raw, root["clean"]).count()
-        _mark(spark, out_root, "clean", n)
-    counts["clean"] = n
-    if (n := _done(spark, out_root, "analyse")) is None:
-        cleaned = tables.read_stored(spark, root["clean"], "clean")
-        n = analyse_stage(spark, cleaned, root["analyse"], s).count()
-        _mark(spark, out_root, "analyse", n)
-    counts["analyse"] = n
-    if (n := _done(spark, out_root, "model")) is None:
-        report = model_stage(spark, root["analyse"], root["model"], s)
-        n = int(report.where((F.col("model") == "classifier") & (F.col("metric") == "n_test"))
-                      .first()["value"])
-        _mark(spark, out_root, "model", n)
-    counts["model"] = n
-    return spark.createDataFrame([(st, "done", counts[st]) for st in STAGES],
-                                 "stage string, status string, rows_out bigint")
+    key = run_key(spark, csv_paths, s)
+    rows = []
+    for stage in STAGES:
+        n = _done(spark, out_root, stage, key)
+        if n is None:
+            n = run_stage(spark, stage, out_root, csv_paths, s)
+            _mark(spark, out_root, stage, n, key)
+        rows.append((stage, "done", n))
+    return spark.createDataFrame(rows, "stage string, status string, rows_out bigint")

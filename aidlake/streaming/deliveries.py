@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aidlake.operators import clean
+from aidlake.operators.joins import sized_lookup
 from aidlake.schema import CLEAN_NAMES, INCOME, INCOME_FLAG, RAW_COLUMNS, RAW_NAMES, STATE
 from aidlake.session import ensure_checkpoint_dir
 from aidlake.sources import csv_lenient
@@ -100,7 +101,8 @@ def clean_view(spark: SparkSession, out_root: str) -> DataFrame:
                            .alias("median_income")))
     base = outputs.read("clean_base")
     lookup = medians.select(F.col(STATE).alias("_grp"), F.col("median_income").alias("_med"))
-    joined = base.join(lookup, F.col(STATE).eqNullSafe(F.col("_grp")), "left")
+    # rows without a state match no median
+    joined = base.join(sized_lookup(lookup), F.col(STATE) == F.col("_grp"), "left")
     return joined.withColumn(
         INCOME, F.coalesce(F.col(INCOME).cast("double"), F.col("_med"), F.lit(0.0))
     ).select(*CLEAN_NAMES)

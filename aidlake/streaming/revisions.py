@@ -50,15 +50,15 @@ def start_current_assessment(spark: SparkSession, incoming: str, out_root: str,
                              files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Stateful per-id winner; each batch's changed ids are committed as an update."""
     feed = _source(spark, incoming, schema, files_per_batch)
-    state = feed.groupBy("id").agg(
+    state = feed.dropDuplicates(["revision_id"]).groupBy("id").agg(
         F.max(F.struct(*[F.col(c) for c in WINNER_FIELDS])).alias("w"),
-        F.collect_set("revision_id").alias("_ids"))
+        F.count(F.lit(1)).alias("n_revisions"))
     outputs = BatchOutputs(spark, f"{out_root}/outputs")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("id", "w.revision_id", "w.action", "w.revised_at",
                             *[F.col(f"w.{c}").alias(c) for c in REVISED_COLUMNS],
-                            F.size("_ids").cast("bigint").alias("n_revisions"))
+                            "n_revisions")
         outputs.write(rows, "updates", batch_id)
 
     return _start(state, handle, out_root, "update", available_now)
@@ -88,7 +88,8 @@ def start_daily_counts(spark: SparkSession, incoming: str, out_root: str, schema
     per-day counts of distinct on-time revisions (deduplicated in streaming state)."""
     feed = _source(spark, incoming, schema, files_per_batch)
     delay = F.col("received_at").cast("long") - F.col("revised_at").cast("long")
-    late = delay > F.lit(int(late_after.total_seconds()))
+    late = (F.unix_micros("received_at") - F.unix_micros("revised_at")
+            > F.lit(late_after // dt.timedelta(microseconds=1)))
     quarantine = (feed.where(late).withColumn("delay_seconds", delay)
                       .writeStream.format("parquet").outputMode("append")
                       .option("path", f"{out_root}/late")
