@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidlake.functions.rounding import pct_half_up, ratio_half_up, round_half_up
@@ -204,3 +204,31 @@ def duplicate_keys(df: DataFrame, key: str = "id") -> DataFrame:
                     .agg(F.sum("_n").cast("bigint").alias("n_rows"),
                          F.count(F.lit(1)).alias("n_versions"))
                     .where(F.col("n_rows") >= 2))
+
+
+def aid_by_income_and_tenure(clean: DataFrame, low: float = 0, high: float = 200_000,
+                             tenures: Sequence[str] = ("Owner", "Renter")) -> DataFrame:
+    """Share aided, and aid against assessed loss, per tenure and fifth of reported incomes.
+
+    A row's fifth follows from how many rows have a smaller income, so equal incomes share one.
+    Rows are summed per tenure and income first; incomes are whole, so fewer than ``high`` sums
+    per tenure are ordered, however many rows there are.
+    """
+    rows = clean.where((F.col(INCOME_FLAG) == 0) & (F.col(INCOME) > low) & (F.col(INCOME) < high)
+                       & F.col("ownRent").isin(*tenures))
+    aid = F.col("rentalAssistanceAmount") + F.col("repairAmount") + F.col("replacementAmount")
+    sums = rows.groupBy("ownRent", INCOME).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(aid > 0).alias("aided"), F.sum(aid).alias("_aid"),
+        F.sum(F.when(aid > 0, aid)).alias("_given"), F.sum(F.col("rpfvl") + F.col("ppfvl")).alias("_loss"))
+    every = Window.partitionBy(F.lit(1))
+    smaller = F.sum("n").over(every.orderBy(INCOME)) - F.sum("n").over(Window.partitionBy(INCOME))
+    fifth = F.call_function("div", smaller * 5, F.sum("n").over(every)) + 1
+    return (sums.withColumn("income_fifth", fifth).groupBy("ownRent", "income_fifth")
+                .agg(F.sum("n").alias("n"), F.min(INCOME).cast("double").alias("lowest_income"),
+                     F.max(INCOME).cast("double").alias("highest_income"), F.sum("aided").alias("aided"),
+                     *[F.sum(c).alias(c) for c in ("_aid", "_given", "_loss")])
+                .select("ownRent", "income_fifth", "n", "lowest_income", "highest_income", "aided",
+                        pct_half_up("aided", "n", 1).alias("aided_pct"),
+                        F.try_divide("_given", "aided").alias("avg_aid"),
+                        (F.col("_loss") / F.col("n")).alias("avg_loss"),
+                        F.try_divide("_aid", "_loss").alias("aid_per_loss")))

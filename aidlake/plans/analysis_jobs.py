@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aidlake.operators import analytics
-from aidlake.plans.cleaning_jobs import load_clean
+from aidlake.plans.cleaning_jobs import load_clean, load_reported
 from aidlake.sources.registrations import read_table
 
 MIN_STATE_ROWS = 1000
@@ -30,7 +30,7 @@ def damage_rates_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def income_by_repair_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.income_by_repair_status(load_clean(spark, data_dir))
+    return analytics.income_by_repair_status(load_reported(spark, data_dir))
 
 
 def repair_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +62,5 @@ def repair_rate_by_census_block(spark: SparkSession, data_dir: str) -> DataFrame
     return rates.select("censusBlockId", "total", "repairs_needed", "repair_rate_pct")
 
 
+def aid_by_income_and_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.aid_by_income_and_tenure(load_reported(spark, data_dir))

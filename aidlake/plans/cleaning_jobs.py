@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aidlake.operators import analytics, clean, entities
+from aidlake.operators import analytics, clean, entities, places, validate
 from aidlake.schema import ENTITY_TABLES, INCOME, INCOME_FLAG, STATE
+from aidlake.session import output_dir
+from aidlake.sources import tables
 from aidlake.sources.registrations import read_registrations
 
 
@@ -18,6 +21,15 @@ def load_clean(spark: SparkSession, data_dir: str, positioned: bool = False,
     return clean.clean_registrations(raw, keep=keep, with_income=with_income)
 
 
+def load_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table with incomes as reported, NULL and flagged where they were not.
+
+    Analyses that leave out imputed incomes need no medians, which take a pass over all rows.
+    """
+    cleaned = clean.clean_registrations(read_registrations(spark, data_dir), keep=[INCOME], with_income=False)
+    return cleaned.withColumn(INCOME_FLAG, F.col(INCOME).isNull().cast("bigint"))
+
+
 def filter_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.filter_labelled(read_registrations(spark, data_dir))
 
@@ -68,7 +80,8 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _entity(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return entities.split_entities(load_clean(spark, data_dir))[name]
+    columns = ENTITY_TABLES[name]
+    return load_clean(spark, data_dir, with_income=INCOME in columns).select(*columns)
 
 
 def registrants_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +100,29 @@ def location_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _entity(spark, data_dir, "location")
 
 
+def standardise_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location table with standard cities and ZIP codes; rows with an unrecognised ZIP code are
+    stored for review."""
+    standard = places.standardise_locations(location_table(spark, data_dir))
+    tables.store_table(places.unrecognised_zips(standard), output_dir(spark, "places", data_dir), "unrecognised_zips")
+    return standard
+
+
+def unique_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table with each id once.
+
+    Also stores the four entity tables cut from it, their repeated-id check, and all versions of ids
+    whose rows differ, for review.
+    """
+    cleaned, root = load_clean(spark, data_dir), output_dir(spark, "unique-registrations", data_dir)
+    tables.store_table(entities.conflicting_versions(cleaned), root, "conflicting_versions")
+    unique = spark.read.parquet(tables.store_table(entities.one_row_per_key(cleaned), root, "clean"))
+    stored = {name: spark.read.parquet(tables.store_table(df, root, name))
+              for name, df in entities.split_entities(unique).items()}
+    tables.store_table(validate.check_duplicate_keys(stored), root, "duplicate_ids")
+    return unique
+
+
 def rejoin_entity_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.rejoin_entities(entities.split_entities(load_clean(spark, data_dir)))
 

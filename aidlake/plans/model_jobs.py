@@ -8,18 +8,19 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidlake.ml import features, metrics, models
-from aidlake.operators import clean
+from aidlake.operators import clean, triage
 from aidlake.operators.ranking import rank_by
-from aidlake.plans import feature_jobs
-from aidlake.schema import MODEL_FEATURES, REGISTRATION_TIME_FEATURES
+from aidlake.plans import cleaning_jobs, feature_jobs
+from aidlake.schema import MODEL_FEATURES, REGISTRATION_TIME_FEATURES, STATE
 from aidlake.session import ensure_checkpoint_dir, output_dir, shared_dir, table_path
 from aidlake.sources import tables
-from aidlake.sources.registrations import read_registrations
+from aidlake.sources.registrations import read_registrations, read_table
 
 FOREST_NAME = "repair_forest"
 REGISTRATION_FOREST_NAME = "registration_time_forest"
@@ -44,12 +45,16 @@ def classifier_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _materialise(feature_jobs.stratified_split(spark, data_dir))
 
 
-def fitted_classifier(spark: SparkSession, data_dir: str, split: DataFrame,
+def fitted_classifier(spark: SparkSession, data_dir: str, split: DataFrame | None = None,
                       name: str = FOREST_NAME, feature_cols: Sequence[str] = MODEL_FEATURES):
-    """The stored forest for this input, trained and saved first if there is none."""
+    """The stored forest for this input, trained and saved first if there is none.
+
+    The split is built only if it is needed for training and not given.
+    """
     root = model_root(spark, data_dir)
     model = models.load_model(spark, root, name, "forest")
     if model is None:
+        split = split if split is not None else classifier_split(spark, data_dir)
         model = models.train_classifier(split.where(~F.col("is_test")), feature_cols)
         models.save_model(model, root, name)
         model = models.load_model(spark, root, name, "forest")
@@ -83,16 +88,59 @@ def registration_time_classifier(spark: SparkSession, data_dir: str) -> DataFram
     return _classifier_report(spark, data_dir, REGISTRATION_FOREST_NAME, REGISTRATION_TIME_FEATURES)
 
 
-def predict_repair_need(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scored_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     split = classifier_split(spark, data_dir)
     model = fitted_classifier(spark, data_dir, split)
-    scored = models.score_classifier(model, split.where(F.col("is_test")), MODEL_FEATURES)
-    return scored.select("id", "target", "prediction", "probability")
+    return models.score_classifier(model, split.where(F.col("is_test")), MODEL_FEATURES)
+
+
+def predict_repair_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _scored_test_rows(spark, data_dir).select("id", "target", "prediction", "probability")
+
+
+def model_errors_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missed repairs and false alarms among the held-out rows, by tenure, income reporting and state."""
+    return metrics.errors_by_group(_scored_test_rows(spark, data_dir), {
+        "tenure": F.when(F.col("is_owner") == 1, "Owner").otherwise("Renter"),
+        "income": F.when(F.col("grossIncome_imputed") == 1, "imputed").otherwise("reported"),
+        "state": F.col("state")}, "target", "prediction")
+
+
+def _score_unseen(rows: DataFrame, disaster: int) -> tuple[float | None, float | None]:
+    """Accuracy and F1 for one disaster of a forest that learned from all others."""
+    train = rows.where(F.col("disasterNumber") != disaster)
+    codes = features.state_codes(train)
+    encode = lambda part: features.encode_states(part, codes, unseen_code=codes.count())
+    model = models.train_classifier(encode(train), REGISTRATION_TIME_FEATURES)
+    scored = models.score_classifier(model, encode(rows.where(F.col("disasterNumber") == disaster)),
+                                     REGISTRATION_TIME_FEATURES)
+    score = metrics.classification_metrics(scored, "target", "prediction").first()
+    return score["accuracy"], score["f1"]
+
+
+def evaluate_unseen_disasters(spark: SparkSession, data_dir: str, min_rows: int = 1000) -> DataFrame:
+    """Each disaster with ``min_rows`` complete rows predicted by a model trained on all others.
+
+    The model sees only what is known at registration. State codes come from the training rows too.
+    """
+    matrix = features.feature_matrix(cleaning_jobs.load_clean(spark, data_dir), keep=["disasterNumber"])
+    rows = _materialise(features.drop_incomplete(matrix))
+    sizes = rows.groupBy("disasterNumber").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("target").alias("repairs")).orderBy("disasterNumber").collect()
+    total = sum(r["n"] for r in sizes)
+    tested = [r for r in sizes if r["n"] >= min_rows]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        scores = list(pool.map(lambda r: _score_unseen(rows, r["disasterNumber"]) if r["n"] < total
+                               else (None, None), tested))
+    return spark.createDataFrame(
+        [(r["disasterNumber"], total - r["n"], r["n"], r["repairs"],
+          max(r["repairs"], r["n"] - r["repairs"]) / r["n"], *score) for r, score in zip(tested, scores)],
+        "disasterNumber bigint, n_train bigint, n_test bigint, n_repairs bigint, majority_share double, "
+        "accuracy double, f1 double")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = classifier_split(spark, data_dir)
-    model = fitted_classifier(spark, data_dir, split)
+    model = fitted_classifier(spark, data_dir)
     return models.feature_importance(model, MODEL_FEATURES, spark)
 
 
@@ -114,25 +162,45 @@ def unassessed_features(spark: SparkSession, data_dir: str, codes: DataFrame) ->
     return with_codes.fillna(0, subset=[c for c in MODEL_FEATURES if c != "state_encoded"])
 
 
+def unassessed_risks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``disasterNumber, id, risk`` of unassessed registrations, by the stored forest."""
+    model = fitted_classifier(spark, data_dir)
+    assessed = cleaning_jobs.load_clean(spark, data_dir, with_income=False)
+    codes = features.state_codes(assessed.where(F.col("ownRent").isin(*features.TENURES))
+                                         .select(F.col(STATE).alias("state")))
+    rows = unassessed_features(spark, data_dir, codes)
+    return models.score_classifier(model, rows, MODEL_FEATURES).select(
+        "disasterNumber", "id", F.col("probability").alias("risk"))
+
+
 def rank_registrations_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score unassessed registrations with the stored forest and rank them, riskiest first.
 
     The model is loaded from storage, not refitted here. The ranked list is stored as a
     table and read back.
     """
-    split = classifier_split(spark, data_dir)
-    fitted_classifier(spark, data_dir, split)
-    model = models.load_model(spark, model_root(spark, data_dir), FOREST_NAME, "forest")
-    codes = features.state_codes(feature_jobs.load_matrix(spark, data_dir))
-    rows = unassessed_features(spark, data_dir, codes)
-    scored = models.score_classifier(model, rows, MODEL_FEATURES).select(
-        "id", F.col("probability").alias("risk"))
+    scored = unassessed_risks(spark, data_dir).select("id", "risk")
     ranked = rank_by(scored, [F.col("risk").desc(), F.col("id").asc()], "risk_rank")
     root = output_dir(spark, "triage", data_dir)
     tables.store_table(ranked, root, "risk_ranking")
     return tables.read_stored(spark, root, "risk_ranking")
 
 
+def triage_capacity_by_disaster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many waiting registrations each disaster's crews reach per day, riskiest first.
+
+    Stores the visit plan and, per disaster, how many registrations are never reached.
+    """
+    root = output_dir(spark, "triage", data_dir)
+    capacity = _materialise(triage.daily_capacity(read_table(spark, data_dir, "inspector_capacity")))
+    queued = triage.queue(unassessed_risks(spark, data_dir))
+    lengths = _materialise(triage.queue_lengths(queued))
+    days = triage.day_places(capacity, lengths)
+    plan = spark.read.parquet(tables.store_table(triage.visit_plan(queued, days), root, "visit_plan"))
+    tables.store_table(triage.never_reached(lengths, capacity), root, "never_reached")
+    return triage.daily_report(days, plan)
+
+
 def regression_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _materialise(feature_jobs.random_split(spark, data_dir))
 
