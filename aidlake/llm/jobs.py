@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from aidlake.llm import (
     chat_tree,
     id_planes,
+    language_id,
     licenses,
     near_duplicates,
     packing,
+    periodic_runs,
     quality_rules,
     source_mix,
+    target_resampling,
     token_counts,
     toxicity,
     vector_search,
@@ -113,3 +116,35 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge(_table(spark, data_dir, "documents")).select(
         "doc.doc_id", *[f"quality.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines",
                                                  "n_repeat_words", "base_failed", "kept")])
+
+
+def identify_languages(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Language of every document, learnt from three quarters of the documents that state theirs.
+
+    ``vocabulary`` is the path of a rank file with one base64 piece a line.
+    """
+    docs = _table(spark, data_dir, "documents")
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    unseen = lambda doc_id: F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
+    model = language_id.train(docs.where(~unseen(F.col("doc_id"))), language_id.read_pieces(path))
+    return language_id.identify(docs, model).select(
+        "doc.doc_id", unseen(F.col("doc.doc_id")).alias("held_out"), "language.lang_pred", "language.score")
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every document, and digests of all its runs and of its collapsed text."""
+    longest = F.array_max(F.transform("periodic.runs", lambda r: F.struct(
+        r.length.alias("length"), (-r.start).alias("before"), (-r.period).alias("shorter"))))
+    lines = F.transform("periodic.runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return periodic_runs.mark_runs(docs).withColumn("longest", longest).select(
+        "doc.doc_id", F.size("periodic.runs").cast("long").alias("n_runs"),
+        (-F.col("longest.before")).alias("start"), F.col("longest.length").alias("length"),
+        (-F.col("longest.shorter")).alias("period"),
+        F.floor(-1000 * F.col("longest.length") / F.col("longest.shorter")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("periodic.collapsed", 256).alias("collapsed_sha256"))
+
+
+def resample_to_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw the 5 percent of documents that look most like the benchmark's texts, with their ranks."""
+    return target_resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
