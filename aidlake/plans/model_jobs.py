@@ -8,12 +8,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidlake.ml import features, metrics, models
+from aidlake.ml import features, metrics, models, scoring
 from aidlake.operators import clean, triage
 from aidlake.operators.ranking import rank_by
 from aidlake.plans import cleaning_jobs, feature_jobs
@@ -88,6 +87,15 @@ def registration_time_classifier(spark: SparkSession, data_dir: str) -> DataFram
     return _classifier_report(spark, data_dir, REGISTRATION_FOREST_NAME, REGISTRATION_TIME_FEATURES)
 
 
+def registration_scorer(spark: SparkSession, data_dir: str) -> scoring.Scorer:
+    """The stored registration-time classifier with its lookups, trained and saved first if there is none."""
+    root = model_root(spark, data_dir)
+    fitted_classifier(spark, data_dir, None, REGISTRATION_FOREST_NAME, REGISTRATION_TIME_FEATURES)
+    if tables.current_version(spark, root, scoring.MEDIANS) is None:
+        scoring.save_lookups(read_registrations(spark, data_dir), root)
+    return scoring.load_scorer(spark, root, REGISTRATION_FOREST_NAME)
+
+
 def _scored_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     split = classifier_split(spark, data_dir)
     model = fitted_classifier(spark, data_dir, split)
@@ -129,9 +137,8 @@ def evaluate_unseen_disasters(spark: SparkSession, data_dir: str, min_rows: int
         F.count(F.lit(1)).alias("n"), F.sum("target").alias("repairs")).orderBy("disasterNumber").collect()
     total = sum(r["n"] for r in sizes)
     tested = [r for r in sizes if r["n"] >= min_rows]
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        scores = list(pool.map(lambda r: _score_unseen(rows, r["disasterNumber"]) if r["n"] < total
-                               else (None, None), tested))
+    # one fit after the other: each already uses the whole cluster
+    scores = [_score_unseen(rows, r["disasterNumber"]) if r["n"] < total else (None, None) for r in tested]
     return spark.createDataFrame(
         [(r["disasterNumber"], total - r["n"], r["n"], r["repairs"],
           max(r["repairs"], r["n"] - r["repairs"]) / r["n"], *score) for r, score in zip(tested, scores)],

@@ -9,7 +9,7 @@ read back from storage. Parameters - paths, thresholds, seeds - are arguments.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -218,6 +218,15 @@ def _mark(spark: SparkSession, out_root: str, stage: str, rows_out: int, key: st
                        f"{out_root}/_progress", stage)
 
 
+def once(spark: SparkSession, out_root: str, stage: str, key: str, work: Callable[[], int]) -> int:
+    """Do ``work`` unless ``stage`` is recorded as done for ``key``; returns its row count."""
+    n = _done(spark, out_root, stage, key)
+    if n is None:
+        n = work()
+        _mark(spark, out_root, stage, n, key)
+    return n
+
+
 def run_stage(spark: SparkSession, stage: str, out_root: str, csv_paths: str | Sequence[str] = (),
               settings: RunSettings | None = None) -> int:
     """Run one stage from what the earlier ones stored under ``out_root``; returns its row count.
@@ -249,11 +258,6 @@ def full_run(spark: SparkSession, csv_paths: str | Sequence[str], out_root: str,
     """
     s = settings or RunSettings()
     key = run_key(spark, csv_paths, s)
-    rows = []
-    for stage in STAGES:
-        n = _done(spark, out_root, stage, key)
-        if n is None:
-            n = run_stage(spark, stage, out_root, csv_paths, s)
-            _mark(spark, out_root, stage, n, key)
-        rows.append((stage, "done", n))
+    rows = [(stage, "done", once(spark, out_root, stage, key, lambda: run_stage(spark, stage, out_root, csv_paths, s)))
+            for stage in STAGES]
     return spark.createDataFrame(rows, "stage string, status string, rows_out bigint")

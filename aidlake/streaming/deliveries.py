@@ -36,18 +36,29 @@ FILES_SCHEMA = "file_name string"
 COUNTS_SCHEMA = f"{STATE} string, {INCOME} bigint, n bigint"
 
 
+def parse_new_files(outputs: BatchOutputs, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """The batch's parsed lines and the names of its files, without files that an earlier batch took in.
+
+    :func:`commit_files` records the names after all other outputs of the batch.
+    """
+    ensure_checkpoint_dir(batch.sparkSession)
+    origin = csv_lenient.add_read_order(batch).checkpoint(eager=True)
+    if outputs.paths("files"):
+        seen = outputs.read("files", FILES_SCHEMA, with_batch=True).where(F.col("_batch_id") < batch_id)
+        origin = origin.join(seen.select("file_name").distinct(), "file_name", "left_anti")
+    parsed = csv_lenient.parse_lines(csv_lenient.number_lines(origin), RAW_COLUMNS).checkpoint(eager=True)
+    return parsed, origin.select("file_name").distinct()
+
+
+def commit_files(outputs: BatchOutputs, parsed: DataFrame, files: DataFrame, batch_id: int) -> None:
+    """Quarantine the batch's rejected lines and record its files as taken in."""
+    outputs.write(csv_lenient.rejected_lines(parsed), "rejected", batch_id)
+    outputs.write(files, "files", batch_id)
+
+
 def _process(outputs: BatchOutputs):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ensure_checkpoint_dir(spark)
-        seen = (outputs.read("files", FILES_SCHEMA, with_batch=True)
-                       .where(F.col("_batch_id") < batch_id)
-                if outputs.paths("files") else None)
-        origin = csv_lenient.add_read_order(batch).checkpoint(eager=True)
-        if seen is not None:
-            origin = origin.join(seen.select("file_name").distinct(), "file_name", "left_anti")
-        lines = csv_lenient.number_lines(origin)
-        parsed = csv_lenient.parse_lines(lines, RAW_COLUMNS).checkpoint(eager=True)
+        parsed, files = parse_new_files(outputs, batch, batch_id)
         accepted = csv_lenient.accepted_rows(parsed)
         base = clean.fill_structural_zeros(clean.drop_sparse_columns(
             clean.filter_labelled(accepted.select(*RAW_NAMES))))
@@ -56,28 +67,33 @@ def _process(outputs: BatchOutputs):
         counts = (accepted.where(F.col(INCOME) > 0).groupBy(STATE, INCOME)
                           .agg(F.count(F.lit(1)).alias("n")))
         outputs.write(accepted, "accepted", batch_id)
-        outputs.write(csv_lenient.rejected_lines(parsed), "rejected", batch_id)
         outputs.write(base, "clean_base", batch_id)
         outputs.write(counts, "income_counts", batch_id)
-        outputs.write(origin.select("file_name").distinct(), "files", batch_id)
+        commit_files(outputs, parsed, files, batch_id)
 
     return handle
 
 
-def start_delivery_stream(spark: SparkSession, incoming: str, out_root: str,
-                          files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start (or resume, from ``out_root``'s checkpoint) the stream over ``incoming``."""
-    outputs = BatchOutputs(spark, f"{out_root}/outputs")
+def start_file_stream(spark: SparkSession, incoming: str, out_root: str, handle,
+                      files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Run ``handle(batch, batch_id)`` on the lines of new files, resuming from ``out_root``'s checkpoint."""
     source = (spark.readStream.format("text")
                    .option("maxFilesPerTrigger", files_per_batch)
                    .load(incoming))
     writer = (csv_lenient.with_line_origin(source, read_order=False).writeStream
-              .foreachBatch(_process(outputs))
+              .foreachBatch(handle)
               .option("checkpointLocation", f"{out_root}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def start_delivery_stream(spark: SparkSession, incoming: str, out_root: str,
+                          files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Start (or resume, from ``out_root``'s checkpoint) the stream over ``incoming``."""
+    return start_file_stream(spark, incoming, out_root, _process(BatchOutputs(spark, f"{out_root}/outputs")),
+                             files_per_batch, available_now)
+
+
 def _outputs(spark: SparkSession, out_root: str) -> BatchOutputs:
     return BatchOutputs(spark, f"{out_root}/outputs")
 
