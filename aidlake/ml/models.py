@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +29,8 @@ FOREST = dict(numTrees=100, maxDepth=10, featureSubsetStrategy="4", seed=42, max
 BOOSTING = dict(maxIter=100, maxDepth=4, stepSize=0.05, subsamplingRate=0.8, seed=42, maxBins=64,
                 cacheNodeIds=True, maxMemoryInMB=1024, checkpointInterval=10)
 
+KINDS = {"forest": RandomForestClassificationModel, "boosting": GBTRegressionModel, "isotonic": IsotonicRegressionModel}
+
 
 def with_vector(df: DataFrame, features: Sequence[str], out: str = "features_vec") -> DataFrame:
     """Add the features as an MLlib vector, built on the JVM from an array of doubles."""
@@ -100,5 +102,4 @@ def load_model(spark: SparkSession, root: str, name: str, kind: str = "forest"):
     path = tables.current_version(spark, root, name)
     if path is None:
         return None
-    cls = RandomForestClassificationModel if kind == "forest" else GBTRegressionModel
-    return cls.load(path)
+    return KINDS[kind].load(path)

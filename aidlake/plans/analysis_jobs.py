@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aidlake.operators import analytics
+from aidlake.operators import analytics, comparisons
 from aidlake.plans.cleaning_jobs import load_clean, load_reported
 from aidlake.sources.registrations import read_table
 
@@ -64,3 +64,11 @@ def repair_rate_by_census_block(spark: SparkSession, data_dir: str) -> DataFrame
 
 def aid_by_income_and_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.aid_by_income_and_tenure(load_reported(spark, data_dir))
+
+
+def stable_block_repair_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.stable_block_rates(load_clean(spark, data_dir, with_income=False))
+
+
+def aid_gap_like_households(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.aid_gap(load_reported(spark, data_dir))

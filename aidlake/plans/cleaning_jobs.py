@@ -9,16 +9,18 @@ from aidlake.operators import analytics, clean, entities, places, validate
 from aidlake.schema import ENTITY_TABLES, INCOME, INCOME_FLAG, STATE
 from aidlake.session import output_dir
 from aidlake.sources import tables
-from aidlake.sources.registrations import read_registrations
+from aidlake.sources.registrations import read_registrations, with_position
 
 
 def load_clean(spark: SparkSession, data_dir: str, positioned: bool = False,
                with_income: bool = True) -> DataFrame:
-    """The 38-column clean table of a data folder's registrations (with row positions if
-    ``positioned``; without the two income columns if not ``with_income``)."""
-    raw = read_registrations(spark, data_dir, positioned=positioned)
-    keep = ["_src_file", "_src_row"] if positioned else []
-    return clean.clean_registrations(raw, keep=keep, with_income=with_income)
+    """The 38-column clean table of a data folder's registrations (with row identities if
+    ``positioned``; without the two income columns if not ``with_income``).
+
+    Rows get their identities after cleaning, so only the rows and columns that are kept are shuffled.
+    """
+    cleaned = clean.clean_registrations(read_registrations(spark, data_dir), with_income=with_income)
+    return with_position(cleaned) if positioned else cleaned
 
 
 def load_reported(spark: SparkSession, data_dir: str) -> DataFrame:

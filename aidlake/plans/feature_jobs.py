@@ -11,7 +11,7 @@ from aidlake.plans.cleaning_jobs import load_clean
 from aidlake.schema import CLEAN_NAMES, FEATURE_MATRIX_NAMES, MODEL_FEATURES, POSITION_COLUMNS
 from aidlake.session import output_dir
 from aidlake.sources import csv_lenient, tables
-from aidlake.sources.registrations import read_registrations
+from aidlake.sources.registrations import read_registrations, with_position
 
 SAMPLE_SIZE = 500_000
 SEED = 42
@@ -19,9 +19,8 @@ TEST_FRACTION = 0.2
 
 
 def load_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature matrix with each row's stable position carried along."""
-    return features.feature_matrix(load_clean(spark, data_dir, positioned=True),
-                                   keep=POSITION_COLUMNS)
+    """The feature matrix with each row's identity."""
+    return with_position(features.feature_matrix(load_clean(spark, data_dir)))
 
 
 def complete_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,16 +56,6 @@ def ml_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_matrix(load_clean(spark, data_dir))
 
 
-_MATRIX_SELECT = ", ".join(
-    "habitabilityRepairsRequired AS target" if c == "target"
-    else "damagedStateAbbreviation AS state" if c == "state"
-    else "CAST(CASE WHEN ownRent = 'Owner' THEN 1 WHEN ownRent = 'Renter' THEN 0 END AS BIGINT) AS is_owner"
-    if c == "is_owner"
-    else next((f"CAST(CASE WHEN residenceType = '{v}' THEN 1 ELSE 0 END AS BIGINT) AS {c}"
-               for n, v in features.RESIDENCE_INDICATORS if n == c), c)
-    for c in FEATURE_MATRIX_NAMES)
-
-
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.class_balance(ml_features(spark, data_dir))
 
@@ -76,14 +65,11 @@ def encode_state_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.drop_incomplete(ml_features(spark, data_dir))
-
-
-_COMPLETE_WHERE = " AND ".join(
-    f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c in ("grossIncome", "foundationDamageAmount",
-                                                          "roofDamageAmount", "rpfvl", "ppfvl")
-                          else "")
-    for c in FEATURE_MATRIX_NAMES)
+    """Rows of the feature matrix without a NULL or NaN; stores how many were dropped."""
+    root = output_dir(spark, "features", data_dir)
+    matrix = spark.read.parquet(tables.store_table(ml_features(spark, data_dir), root, "ml_features"))
+    tables.store_table(features.incomplete_count(matrix), root, "incomplete_rows")
+    return features.drop_incomplete(matrix)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +78,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regression_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.regression_target(drop_incomplete_rows(spark, data_dir)).select(
+    return features.regression_target(features.drop_incomplete(ml_features(spark, data_dir))).select(
         "id", "rpfvl", "rpfvl_log")
 
 

@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidlake.ml import features, metrics, models, scoring
-from aidlake.operators import clean, triage
+from aidlake.ml import calibration, features, metrics, models, scoring
+from aidlake.operators import clean, sampling, triage
 from aidlake.operators.ranking import rank_by
 from aidlake.plans import cleaning_jobs, feature_jobs
-from aidlake.schema import MODEL_FEATURES, REGISTRATION_TIME_FEATURES, STATE
+from aidlake.schema import LABEL, MODEL_FEATURES, REGISTRATION_TIME_FEATURES, STATE
 from aidlake.session import ensure_checkpoint_dir, output_dir, shared_dir, table_path
 from aidlake.sources import tables
 from aidlake.sources.registrations import read_registrations, read_table
@@ -24,6 +24,9 @@ from aidlake.sources.registrations import read_registrations, read_table
 FOREST_NAME = "repair_forest"
 REGISTRATION_FOREST_NAME = "registration_time_forest"
 BOOSTING_NAME = "loss_boosting"
+CALIBRATION_NAME = "registration_time_calibration"
+# Divides held-out rows into those that set calibrations and ranges and those that check them.
+CHECK_SEED = 43
 
 
 def model_root(spark: SparkSession, data_dir: str) -> str:
@@ -96,6 +99,34 @@ def registration_scorer(spark: SparkSession, data_dir: str) -> scoring.Scorer:
     return scoring.load_scorer(spark, root, REGISTRATION_FOREST_NAME)
 
 
+def _halved_test_rows(split: DataFrame) -> DataFrame:
+    """The test rows of a split, half of them (the larger, if odd) flagged as ``checks``."""
+    return sampling.split_exact(split.where(F.col("is_test")), 0.5, CHECK_SEED, flag_col="checks")
+
+
+def calibrated_repair_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well scores and calibrated risks match real repairs, on held-out homes.
+
+    Half of the test rows fit the calibration, the others check it. The calibration is saved beside the
+    classifier, and every unassessed owner's and renter's calibrated risk is stored as ``calibrated_risks``.
+    """
+    scorer, root = registration_scorer(spark, data_dir), model_root(spark, data_dir)
+    halves = _halved_test_rows(classifier_split(spark, data_dir))
+    scored = _materialise(models.score_classifier(scorer.model, halves, REGISTRATION_TIME_FEATURES)
+                          .select("target", "probability", "checks"))
+    fitting = scored.where(~F.col("checks"))
+    if fitting.isEmpty():
+        raise ValueError("there are too few assessed homes to calibrate on")
+    models.save_model(calibration.fit_calibration(fitting), root, CALIBRATION_NAME)
+    fitted = models.load_model(spark, root, CALIBRATION_NAME, "isotonic")
+    waiting = read_registrations(spark, data_dir).where(F.col(LABEL).isNull())
+    risks = calibration.calibrate(scoring.score_registrations(waiting, scorer), fitted, "risk", "calibrated_risk")
+    tables.store_table(risks.select("id", "disasterNumber", "risk", "calibrated_risk"),
+                       output_dir(spark, "triage", data_dir), "calibrated_risks")
+    checked = calibration.calibrate(scored.where("checks"), fitted)
+    return calibration.reliability(checked, {"score": "probability", "calibrated": "calibrated"})
+
+
 def _scored_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     split = classifier_split(spark, data_dir)
     model = fitted_classifier(spark, data_dir, split)
@@ -245,3 +276,19 @@ def train_loss_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     row = (n_train, score["n"], score["r2_log"], score["rmse_log"], score["rmse_dollars"])
     return spark.createDataFrame(
         [row], "n_train bigint, n_test bigint, r2_log double, rmse_log double, rmse_dollars double")
+
+
+def loss_prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A range around each predicted loss that holds the real one nine times in ten.
+
+    Half of the test rows set the ranges, which are stored beside the regressor; the others get them.
+    """
+    split, root = regression_split(spark, data_dir), model_root(spark, data_dir)
+    model = fitted_regressor(spark, data_dir, split)
+    scored = _materialise(models.score_regressor(model, _halved_test_rows(split), MODEL_FEATURES))
+    ranges = calibration.fit_ranges(scored.where(~F.col("checks")), "predicted_log", "rpfvl_log")
+    tables.store_table(spark.createDataFrame(ranges, "from_value double, low double, high double"), root, "loss_ranges")
+    dollars = lambda c: F.greatest(F.lit(0.0), F.expm1(c))
+    return calibration.with_ranges(scored.where("checks"), ranges, "predicted_log").select(
+        "id", F.col("rpfvl").alias("actual_dollars"), F.expm1("predicted_log").alias("predicted_dollars"),
+        dollars("low").alias("low_dollars"), dollars("high").alias("high_dollars"))

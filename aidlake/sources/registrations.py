@@ -27,14 +27,6 @@ def with_position(df: DataFrame) -> DataFrame:
               .withColumn(POSITION_COLUMNS[1], F.row_number().over(copies).cast("bigint")))
 
 
-def read_registrations(spark: SparkSession, data_dir: str,
-                       positioned: bool = False) -> DataFrame:
-    """The raw 42-column registrations table, optionally with row identities."""
-    df = read_table(spark, data_dir, "registrations")
-    if positioned:
-        return with_position(df).select(*RAW_NAMES, *POSITION_COLUMNS)
-    return df.select(*RAW_NAMES)
-
-
-def drop_position(df: DataFrame) -> DataFrame:
-    return df.drop(*POSITION_COLUMNS)
+def read_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw 42-column registrations table."""
+    return read_table(spark, data_dir, "registrations").select(*RAW_NAMES)
