@@ -4,7 +4,8 @@ Conversations that begin with the same turns are merged: sorted by their turns,
 the longest possible beginning with the one before it, and only its remaining turns are written.
 That is the tree in depth-first order. Every node (one turn) keeps the position its first
 character would have in its own conversation, and the stretches of the row that lie on its path,
-which are all it may attend to.
+which are all it may attend to. :func:`encode_trees` gives the same tree as tokens, which is what a
+model trains on, and :func:`read_chats` reads conversations back from those.
 
 A turn reads ``<|im_start|>role``, a line break, the text, ``<|im_end|>`` and a line break. Inside
 roles and texts a backslash goes between ``<`` and ``|``, so no text can end its turn or open
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -135,8 +136,82 @@ def build_trees(chats: DataFrame) -> DataFrame:
     return sorted_chats.select("conv_id", "turns").mapInArrow(write, TREES_DDL)
 
 
-def read_chats(trees: DataFrame) -> DataFrame:
-    """What each conversation trains on, read back from the trees.
+_TOKEN_SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+TOKEN_TREES = pa.schema([
+    ("ids", pa.list_(pa.int32())), ("position_ids", pa.list_(pa.int32())), ("learned", pa.list_(pa.bool_())),
+    ("nodes", pa.list_(pa.struct([("parent", pa.int32()), ("start", pa.int32()), ("end", pa.int32()),
+                                  ("attends", pa.list_(_TOKEN_SPAN))]))),
+    ("chats", pa.list_(pa.struct([("conv_id", pa.int64()), ("leaf", pa.int32())]))),
+])
+TOKEN_TREES_DDL = ("ids array<int>, position_ids array<int>, learned array<boolean>, "
+                   "nodes array<struct<parent:int,start:int,end:int,attends:array<struct<start:int,end:int>>>>, "
+                   "chats array<struct<conv_id:long,leaf:int>>")
+
+
+def encode_tree(tree: dict, ids_of: Callable[[str], list[int]]) -> dict:
+    """A tree of :func:`build_trees` as tokens.
+
+    What stands before, in and after a turn's text is encoded by itself. So shared turns have the same
+    tokens in every conversation, and ``learned`` marks exactly the assistant's words.
+    """
+    ids: list[int] = []
+    positions: list[int] = []
+    learned: list[bool] = []
+    nodes: list[dict] = []
+    for node in tree["nodes"]:
+        written = tree["text"][node["start"]:node["end"]]
+        head = written.index("\n") + 1
+        start = len(ids)
+        for part, own in ((written[:head], False), (written[head:-len(CLOSE)], node["loss"] is not None), (CLOSE, False)):
+            found = ids_of(part)
+            ids += found
+            learned += [own] * len(found)
+        up = nodes[node["parent"]] if node["parent"] >= 0 else None
+        first = positions[up["end"] - 1] + 1 if up else 0
+        positions += range(first, first + len(ids) - start)
+        attends = [dict(s) for s in up["attends"]] if up else []
+        if attends and attends[-1]["end"] == start:
+            attends[-1]["end"] = len(ids)
+        else:
+            attends.append({"start": start, "end": len(ids)})
+        nodes.append({"parent": node["parent"], "start": start, "end": len(ids), "attends": attends})
+    return {"ids": ids, "position_ids": positions, "learned": learned, "nodes": nodes, "chats": tree["chats"]}
+
+
+def encode_trees(trees: DataFrame, tokenizer_json: str) -> DataFrame:
+    """The trees as tokens: ``ids, position_ids, learned`` for each token, ``nodes`` and ``chats``.
+
+    Shared turns stand once, before all that follow them. A token's position is its place in its own
+    conversation; a node attends to the token stretches on its path, its own being the last, and to
+    nothing behind the token itself. ``tokenizer_json`` must be a byte-level tokenizer, which keeps
+    every character.
+    """
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = id_cache(tokenizer_json)
+        ids_of = lambda text: np.frombuffer(encoder.ids(text), "<u4").tolist()
+        for batch in batches:
+            for tree in batch.to_pylist():
+                yield pa.RecordBatch.from_pylist([encode_tree(tree, ids_of)], schema=TOKEN_TREES)
+
+    return trees.mapInArrow(encode, TOKEN_TREES_DDL)
+
+
+def token_bytes(tokenizer_json: str) -> list[bytes]:
+    """The bytes of each token of a byte-level tokenizer, whose files write a byte as one sign."""
+    from tokenizers import Tokenizer
+
+    # visible signs stand for themselves, the other bytes for signs from U+0100 on
+    plain_signs = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    moved = [b for b in range(256) if b not in set(plain_signs)]
+    byte_of = {chr(b): b for b in plain_signs} | {chr(256 + k): b for k, b in enumerate(moved)}
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    added = {k: t.content.encode() for k, t in tokenizer.get_added_tokens_decoder().items()}
+    return [added[k] if k in added else bytes(byte_of[c] for c in tokenizer.id_to_token(k))
+            for k in range(tokenizer.get_vocab_size())]
+
+
+def read_chats(token_trees: DataFrame, tokenizer_json: str) -> DataFrame:
+    """What each conversation trains on, read back from the tokens of :func:`encode_trees`.
 
     Returns ``conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars``: a digest of
     role, line break, text, line break for each turn; length and digest of all text under the loss
@@ -146,70 +221,35 @@ def read_chats(trees: DataFrame) -> DataFrame:
     ddl = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
 
-    def digest(text: str, nodes: list[dict], leaf: int) -> tuple:
-        path = []
-        while leaf >= 0:
-            path.append(nodes[leaf])
-            leaf = nodes[leaf]["parent"]
-        turns, loss, loss_chars = hashlib.sha256(), hashlib.sha256(), 0
-        for node in reversed(path):
-            role, said = read_turn(text[node["start"]:node["end"]])
-            turns.update(f"{role}\n{said}\n".encode())
-            if node["loss"]:
-                under = plain(text[node["loss"]["start"]:node["loss"]["end"]])
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = token_bytes(tokenizer_json)
+        text = lambda ids: b"".join(map(known.__getitem__, ids)).decode()
+
+        def digest(tree: dict, leaf: int) -> tuple:
+            turns, loss, loss_chars, written_chars = hashlib.sha256(), hashlib.sha256(), 0, 0
+            path = []
+            while leaf >= 0:
+                path.append(tree["nodes"][leaf])
+                leaf = path[-1]["parent"]
+            for node in reversed(path):
+                ids = tree["ids"][node["start"]:node["end"]]
+                written = text(ids)
+                role, said = read_turn(written)
+                turns.update(f"{role}\n{said}\n".encode())
+                under = plain(text(i for i, own in zip(ids, tree["learned"][node["start"]:node["end"]]) if own))
                 loss.update(under.encode())
                 loss_chars += len(under)
-        return (len(path), turns.hexdigest(), loss_chars, loss.hexdigest(),
-                sum(n["end"] - n["start"] for n in path))
+                written_chars += len(written)
+            return len(path), turns.hexdigest(), loss_chars, loss.hexdigest(), written_chars
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tree in batch.to_pylist():
                 by_leaf: dict[int, tuple] = {}
                 rows = []
                 for chat in tree["chats"]:
                     if chat["leaf"] not in by_leaf:
-                        by_leaf[chat["leaf"]] = digest(tree["text"], tree["nodes"], chat["leaf"])
+                        by_leaf[chat["leaf"]] = digest(tree, chat["leaf"])
                     rows.append((chat["conv_id"], *by_leaf[chat["leaf"]]))
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-    return trees.mapInArrow(read, ddl)
-
-
-def encode_trees(trees: DataFrame, tokenizer_json: str) -> DataFrame:
-    """The trees as tokens: ``ids, position_ids, learned`` for each token, and ``nodes``.
-
-    Each node is encoded by itself, so shared turns have the same tokens in every conversation.
-    ``nodes`` has each node's first token and the token stretches it attends to; ``learned`` marks
-    tokens of nodes that hold assistant text.
-    """
-    ddl = ("ids array<int>, position_ids array<int>, learned array<boolean>, "
-           "nodes array<struct<start:int,attends:array<struct<start:int,end:int>>>>")
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = id_cache(tokenizer_json)
-        span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-        schema = pa.schema([("ids", pa.list_(pa.int32())), ("position_ids", pa.list_(pa.int32())),
-                            ("learned", pa.list_(pa.bool_())),
-                            ("nodes", pa.list_(pa.struct([("start", pa.int32()), ("attends", pa.list_(span))])))])
-        for batch in batches:
-            for tree in batch.to_pylist():
-                ids: list[int] = []
-                positions: list[int] = []
-                learned: list[bool] = []
-                at_char, ends, nodes = {}, [], []
-                for node in tree["nodes"]:
-                    own = np.frombuffer(encoder.ids(tree["text"][node["start"]:node["end"]]), "<u4").tolist()
-                    first = ends[node["parent"]] if node["parent"] >= 0 else 0
-                    at_char[node["start"]] = len(ids)
-                    ids += own
-                    at_char[node["end"]] = len(ids)
-                    positions += range(first, first + len(own))
-                    learned += [node["loss"] is not None] * len(own)
-                    ends.append(first + len(own))
-                    nodes.append({"start": at_char[node["start"]], "attends": [
-                        {"start": at_char[s["start"]], "end": at_char[s["end"]]} for s in node["attends"]]})
-                yield pa.RecordBatch.from_pylist(
-                    [{"ids": ids, "position_ids": positions, "learned": learned, "nodes": nodes}], schema=schema)
-
-    return trees.mapInArrow(encode, ddl)
+    return token_trees.mapInArrow(read, ddl)

@@ -104,11 +104,11 @@ def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
         "licence.base_labels", "licence.labels", "licence.score")
 
 
-def format_chats(chats: DataFrame) -> DataFrame:
-    """Format conversations as prefix trees, store them, and read back what each one trains on."""
-    path = run_dir(chats.sparkSession, "chat-trees")
-    chat_tree.build_trees(chats).write.parquet(path)
-    return chat_tree.read_chats(chats.sparkSession.read.schema(chat_tree.TREES_DDL).parquet(path))
+def format_chats(chats: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Format conversations as prefix trees of tokens, store them, and read back what each one trains on."""
+    path, known = run_dir(chats.sparkSession, "chat-trees"), _tokenizer(tokenizer, "byte_bpe_50k.json")
+    chat_tree.encode_trees(chat_tree.build_trees(chats), known).write.parquet(path)
+    return chat_tree.read_chats(chats.sparkSession.read.schema(chat_tree.TOKEN_TREES_DDL).parquet(path), known)
 
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidlake.llm.stored import settle
@@ -31,11 +31,15 @@ GROUP_DOCS = 8_192
 WHITE = r"[^\x20\x09-\x0D]+"
 
 
+def words_in(text: Column) -> Column:
+    """Number of words; a NULL text has none."""
+    return F.coalesce(F.regexp_count(text.cast("string"), F.lit(WHITE)), F.lit(0)).cast("long")
+
+
 def number_documents(docs: DataFrame) -> DataFrame:
     """``docs`` stored once, with a unique ``node`` and its ``size`` in words for each row."""
-    size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WHITE)), F.lit(0)).cast("long")
     return settle(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("node"),
-                              size.alias("size")), "mix-documents")
+                              words_in(F.col("text")).alias("size")), "mix-documents")
 
 
 def source_targets(sized: DataFrame, weights: tuple[int, ...], most_repeats: int) -> DataFrame:

@@ -92,6 +92,20 @@ def exact(q: np.ndarray, c: np.ndarray) -> np.ndarray:
     return (q * c).sum(axis=1)
 
 
+def closest(near: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of each row's ``k`` largest values, and of all that may equal the last of them.
+
+    A matrix product can differ from the exact score in its last digits, hence the margin.
+    """
+    best = np.argpartition(-near, k - 1, axis=1)[:, :k]
+    margin = 1e-9 * np.maximum(1.0, np.abs(near).max(axis=1))
+    least = np.take_along_axis(near, best, axis=1).min(axis=1) - margin
+    tied = np.flatnonzero((near >= least[:, None]).sum(axis=1) > k)
+    clear = np.setdiff1d(np.arange(len(near)), tied)
+    more, at = np.nonzero(near[tied] >= least[tied, None])
+    return np.concatenate([np.repeat(clear, k), tied[more]]), np.concatenate([best[clear].ravel(), at])
+
+
 def _closest(queries: DataFrame, index: DataFrame, tables: int, n: int | None, k: int) -> DataFrame:
     """``q, key, score``: for each distinct query vector the ``k`` nearest distinct vectors found."""
     spots = ["d", "t", "axis"]
@@ -110,12 +124,14 @@ def _closest(queries: DataFrame, index: DataFrame, tables: int, n: int | None, k
         rows: list[tuple] = []
         for at in range(0, len(qs) if len(cs) else 0, 256):
             block = qs[at:at + 256]
-            near = x[block] @ x[cs].T
-            # a little more than k, as the last digits may differ from the exact score
-            most = min(k + 5, len(cs))
-            best = np.argpartition(-near, most - 1, axis=1)[:, :most]
-            a, b = np.repeat(block, most), cs[best.ravel()]
-            rows.append((keys[a], keys[b], exact(x[a], x[b])))
+            q, c = closest(x[block] @ x[cs].T, min(k, len(cs)))
+            # with very many ties, a bounded number of vectors at a time
+            score = np.concatenate([exact(x[block[q[i:i + 50_000]]], x[cs[c[i:i + 50_000]]])
+                                    for i in range(0, len(q), 50_000)])
+            order = np.lexsort((keys[cs[c]], -score, q))
+            place = np.arange(len(q)) - np.searchsorted(q[order], q[order])
+            best = order[place < k]
+            rows.append((keys[block[q[best]]], keys[cs[c[best]]], score[best]))
         columns = [np.concatenate(c) for c in zip(*rows)] if rows else [np.empty(0, np.int64)] * 2 + [np.empty(0)]
         return pa.table(dict(zip(("q", "key", "score"), columns)))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aidlake.llm import chat_tree, near_duplicates, source_mix, toxicity, vector_search
 from aidlake.llm.components import connected_components
+from aidlake.llm.tokens import IdCache, read_tokenizer
 
 
 def test_components_of_chains_loops_and_hubs(spark):
@@ -128,7 +130,8 @@ def test_classifier_ignores_swapped_identity_terms(spark):
     assert all(r.score < 0.5 for r in toxicity.score(docs, nothing).select("score").collect())
 
 
-def test_chats_are_read_back_whole(spark):
+@pytest.mark.parametrize("row_chats", [2, 10_000])
+def test_chats_are_read_back_whole(spark, monkeypatch, row_chats):
     # made-up turns, some of which imitate the template's control strings
     chats = {
         1: [("user", "hi"), ("assistant", "hello"), ("user", "more")],
@@ -138,13 +141,16 @@ def test_chats_are_read_back_whole(spark):
     }
     rows = [(c, i, *t, "x") for c, turns in chats.items() for i, t in enumerate(turns)]
     frame = spark.createDataFrame([*rows, (6, 0, None, None, "x")], "conv_id long, turn int, role string, text string, nodes string")
-    trees = chat_tree.build_trees(frame.repartition(4))
-    got = {r.conv_id: r for r in chat_tree.read_chats(trees).collect()}
+    monkeypatch.setattr(chat_tree, "ROW_CHATS", row_chats)
+    text = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    trees = chat_tree.encode_trees(chat_tree.build_trees(frame.repartition(4)), text)
+    got = {r.conv_id: r for r in chat_tree.read_chats(trees, text).collect()}
     sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
     for c, turns in {**chats, 6: [("", "")]}.items():
         loss = "".join(t for r, t in turns if r == "assistant")
         assert got[c].n_turns == len(turns) and got[c].turns_sha256 == sha("".join(f"{r}\n{t}\n" for r, t in turns))
         assert (got[c].loss_chars, got[c].loss_sha256) == (len(loss), sha(loss))
+        assert got[c].formatted_chars == sum(len(chat_tree.format_turn(r, t)[0]) for r, t in turns)
     assert chat_tree.build_trees(frame.limit(0)).count() == 0
 
 
@@ -157,3 +163,45 @@ def test_shared_turns_are_written_once_and_attend_to_their_path():
     assert b["position"] == a["position"] == first["end"]
     assert b["attends"] == [{"start": 0, "end": first["end"]}, {"start": b["start"], "end": b["end"]}]
     assert a["attends"] == [{"start": 0, "end": a["end"]}]
+
+
+def test_token_trees_hold_each_conversation_as_if_it_stood_alone():
+    tokens = IdCache(read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    ids_of = lambda text: np.frombuffer(tokens.ids(text), "<u4").tolist()
+    # made-up turns
+    chats = [[("user", "hi there"), ("assistant", "a b")], [("user", "hi there"), ("assistant", "c"), ("user", "d")],
+             [("user", "hi there"), ("assistant", "c"), ("user", "e")], [("user", "else")]]
+    encode = lambda tree: chat_tree.encode_tree({"text": "".join(tree.parts), "nodes": tree.nodes, "chats": tree.chats}, ids_of)
+    shared = chat_tree.Tree()
+    for k, turns in enumerate(chats):
+        shared.add(k, turns)
+    tree = encode(shared)
+    assert len(tree["nodes"]) == 6
+    for k, turns in enumerate(chats):
+        alone = chat_tree.Tree()
+        alone.add(k, turns)
+        alone = encode(alone)
+        spans = tree["nodes"][tree["chats"][k]["leaf"]]["attends"]
+        for part in ("ids", "position_ids", "learned"):
+            assert [x for s in spans for x in tree[part][s["start"]:s["end"]]] == alone[part]
+        assert alone["position_ids"] == list(range(len(alone["ids"])))
+
+
+def test_tied_vectors_are_ranked_by_id(spark):
+    # distinct, close to the query, and with the same product
+    rows = [(i, [1.0, *((i >> b & 1) / 1000 for b in range(15))]) for i in range(400)]
+    rows[0] = (0, [1.0] + [0.0] * 15)
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = vector_search.nearest(vectors, F.col("id") == 0, k=20).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(i, 1.0) for i in range(1, 21)]
+
+
+def test_most_true_neighbours_are_found(spark):
+    x = np.random.default_rng(4).normal(size=(1500, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = vector_search.nearest(vectors, F.col("id") % 20 == 0, k=20).collect()
+    near = x[::20] @ x.T
+    near[np.arange(75), np.arange(0, 1500, 20)] = -2
+    true = {(20 * q, int(i)) for q, row in enumerate(np.argsort(-near, axis=1)[:, :20]) for i in row}
+    assert len(got) == 1500 and len(true & {(r.query_id, r.vec_id) for r in got}) >= 0.9 * len(true)

@@ -141,3 +141,17 @@ def test_licence_phrases_and_notices(docs):
 def test_licence_notice_needs_its_mandatory_phrase(spark):
     docs = spark.createDataFrame([("Released under the MIT license.",), ("released under the mit of a license",)], "text string")
     assert [r.labels for r in licenses.scan(docs).select("licence.labels").collect()] == ["mit", ""]
+
+
+def test_mentions_of_a_licence_are_no_notices(spark):
+    notices = {" ".join([f"Header {k}.", n.text.upper(), "end"]): n.label for k, n in enumerate(licenses.NOTICES)}
+    plain = ["This file is not under the Apache License", "they spoke of the mit license", "version 2 0 of the public software",
+             "", None]
+    lines = {"This work is licensed under the GNU General Public License, version 3.": "gpl",
+             "Released under the MIT License.": "mit", "Licensed under the Apache License, Version 2.0.": "apache"}
+    texts = [*notices, *plain, *lines, " ".join([*notices][:3] * 200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = [r.labels.split(",") for r in licenses.scan(docs).orderBy("doc.doc_id").select("licence.labels").collect()]
+    assert all(label in found for label, found in zip(notices.values(), got))
+    assert got[len(notices):-1] == [[""]] * len(plain) + [[label] for label in lines.values()]
+    assert got[-1] == ["agpl", "apache", "gpl"]
