@@ -18,6 +18,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,12 +93,14 @@ def _telling(examples: DataFrame, counts: dict[int, int]) -> list[int]:
 
 
 class Rows:
-    """Sets of feature positions as a sparse 0/1 matrix."""
+    """Lists of features as a sparse 0/1 matrix with a column for each of ``telling``."""
 
-    def __init__(self, sets: list[list[int]], width: int):
-        self.row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-        self.col = np.array([c for s in sets for c in s], np.int64)
-        self.height, self.width = len(sets), width
+    def __init__(self, lists: pa.Array, telling: np.ndarray):
+        order = np.argsort(telling)
+        self.row = np.repeat(np.arange(len(lists)), pa.compute.list_value_length(lists).to_numpy())
+        found = np.searchsorted(telling, lists.flatten().to_numpy(), sorter=order)
+        self.col = order[found] if len(found) else found
+        self.height, self.width = len(lists), len(telling)
 
     def times(self, w: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, w[self.col], self.height)
@@ -106,16 +109,14 @@ class Rows:
         return np.bincount(self.col, r[self.row], self.width)
 
 
-def fit_weights(plain: list[list[int]], twins: list[list[int] | None], toxic: np.ndarray, width: int,
-                toxic_share: float, swap_penalty: float = 20.0, ridge: float = 3e-5,
-                steps: int = 400) -> tuple[np.ndarray, float]:
+def fit_weights(x: Rows, own: Rows, other: Rows, toxic: np.ndarray, toxic_share: float,
+                swap_penalty: float = 20.0, ridge: float = 3e-5, steps: int = 400) -> tuple[np.ndarray, float]:
     """Logistic regression with the penalty on score changes, by accelerated gradient descent.
 
-    ``toxic_share`` is the weight of all toxic rows together, whatever their number here.
+    ``x`` holds all rows, ``own`` those that have a twin, and ``other`` the twins. ``toxic_share`` is the
+    weight of all toxic rows together, whatever their number here.
     """
-    x = Rows(plain, width)
-    pairs = [(p, t) for p, t in zip(plain, twins) if t is not None]
-    own, other = Rows([p for p, _ in pairs], width), Rows([t for _, t in pairs], width)
+    width, pairs = x.width, own.height
     share = np.where(toxic == 1, toxic_share / max(1, (toxic == 1).sum()),
                      (1 - toxic_share) / max(1, (toxic == 0).sum()))
     w, bias, m, v = np.zeros(width), 0.0, np.zeros(width + 1), np.zeros(width + 1)
@@ -123,7 +124,7 @@ def fit_weights(plain: list[list[int]], twins: list[list[int] | None], toxic: np
         error = share * (1 / (1 + np.exp(-np.clip(x.times(w) + bias, -30, 30))) - toxic)
         slope = x.back(error) + ridge * w
         if pairs:
-            change = (own.times(w) - other.times(w)) * swap_penalty / len(pairs)
+            change = (own.times(w) - other.times(w)) * swap_penalty / pairs
             slope += own.back(change) - other.back(change)
         g = np.append(slope, error.sum())
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
@@ -150,14 +151,15 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS, swap_p
     if len(counts) < 2:
         return Model({}, -10.0)
     telling = _telling(examples, counts)
-    at = {f: i for i, f in enumerate(telling)}
     listed = F.array(*map(F.lit, telling)).cast("array<long>")
-    rows = examples.select("toxic", F.array_sort(F.array_intersect("plain", listed)),
-                           F.array_sort(F.array_intersect("twin", listed))).collect()
-    rows = sorted(rows, key=lambda r: (r[0], r[1], r[2] or []))
-    place = lambda found: None if found is None else [at[f] for f in found]
-    w, bias = fit_weights([place(r[1]) for r in rows], [place(r[2]) for r in rows],
-                          np.array([r[0] for r in rows]), len(telling), toxic_share, swap_penalty)
+    rows = examples.select("toxic", F.array_sort(F.array_intersect("plain", listed)).alias("plain"),
+                           F.array_sort(F.array_intersect("twin", listed)).alias("twin")).orderBy(
+                               "toxic", "plain", "twin").toArrow().combine_chunks()
+    twins, columns = rows.filter(pa.compute.is_valid(rows["twin"])).combine_chunks(), np.array(telling, np.int64)
+    matrix = lambda table, name: Rows(pa.concat_arrays(table[name].chunks) if table.num_rows
+                                      else pa.array([], pa.list_(pa.int64())), columns)
+    w, bias = fit_weights(matrix(rows, "plain"), matrix(twins, "plain"), matrix(twins, "twin"),
+                          rows["toxic"].to_numpy(), toxic_share, swap_penalty)
     return Model({f: float(x) for f, x in zip(telling, w)}, bias)
 
 
