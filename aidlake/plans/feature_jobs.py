@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aidlake.ml import features
 from aidlake.operators import sampling
 from aidlake.plans.cleaning_jobs import load_clean
-from aidlake.schema import CLEAN_NAMES, FEATURE_MATRIX_NAMES, MODEL_FEATURES, POSITION_COLUMNS
+from aidlake.schema import CLEAN_NAMES, MODEL_FEATURES
 from aidlake.session import output_dir
 from aidlake.sources import csv_lenient, tables
 from aidlake.sources.registrations import read_registrations, with_position
