@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidlake.operators import revisions
+from aidlake.operators import corrections, revisions
 from aidlake.operators.medians import exact_median
 from aidlake.plans import stages
 from aidlake.schema import RAW_NAMES, REVISED_COLUMNS
@@ -62,6 +62,18 @@ def refresh_clean_after_revisions(spark: SparkSession, data_dir: str) -> DataFra
     return stages.clean_stage(spark, merged, root)
 
 
+def revision_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source of revisions, how often they turn the repair decision and how far they move the loss."""
+    return corrections.revision_effects(read_registrations(spark, data_dir),
+                                        read_table(spark, data_dir, "registration_revisions"))
+
+
+def restated_repair_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair rates per state at each month's end, as known then and as known today."""
+    return corrections.restated_repair_rates(read_registrations(spark, data_dir),
+                                             read_table(spark, data_dir, "registration_revisions"))
+
+
 def revision_delay_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival delay of distinct revisions per source and month of taking effect: rows,
     exact median delay and an approximate 90th percentile, in whole minutes.
