@@ -7,9 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aidlake.operators import entities
+from aidlake.operators import drift, entities
 from aidlake.plans.cleaning_jobs import load_clean
-from aidlake.schema import ENTITY_TABLES
+from aidlake.schema import ENTITY_TABLES, RAW_NAMES
 from aidlake.session import ensure_checkpoint_dir, output_dir
 from aidlake.sources import csv_lenient, tables
 from aidlake.sources.registrations import read_registrations, read_table
@@ -31,6 +31,19 @@ def csv_read_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lenient.infer_types(_lines(spark, data_dir))
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each delivered file's accepted rows with the registrations, column by column.
+
+    Files with a drifted column are stored as table ``files_to_review``.
+    """
+    root = output_dir(spark, "drift", data_dir)
+    found = drift.delivery_drift(csv_ingest_lenient(spark, data_dir), read_registrations(spark, data_dir), RAW_NAMES)
+    tables.store_table(found, root, "delivery_drift")
+    stored = tables.read_stored(spark, root, "delivery_drift")
+    tables.store_table(drift.files_to_review(stored), root, "files_to_review")
+    return stored
+
+
 def store_raw_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw registrations as a table in the shared folder and read it back."""
     root = output_dir(spark, "stored", data_dir)
