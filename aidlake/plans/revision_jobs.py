@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidlake.operators import corrections, revisions
+from aidlake.operators import corrections, history, revisions
 from aidlake.operators.medians import exact_median
 from aidlake.plans import stages
 from aidlake.schema import RAW_NAMES, REVISED_COLUMNS
@@ -74,6 +74,11 @@ def restated_repair_rates(spark: SparkSession, data_dir: str) -> DataFrame:
                                              read_table(spark, data_dir, "registration_revisions"))
 
 
+def assessment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every revised assessment with the time it applied to and the time it was believed."""
+    return history.assessment_history(read_table(spark, data_dir, "registration_revisions"))
+
+
 def revision_delay_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival delay of distinct revisions per source and month of taking effect: rows,
     exact median delay and an approximate 90th percentile, in whole minutes.
