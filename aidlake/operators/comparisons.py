@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aidlake.operators.clean import labelled_condition
 from aidlake.operators.joins import sized_lookup
 from aidlake.schema import INCOME, LABEL
 
@@ -73,3 +74,41 @@ def aid_gap(reported: DataFrame, high: float = 200_000) -> DataFrame:
         mean(F.col("_r_aided")).alias("renters_aided"), mean(as_renters("_o_aided")).alias("owners_aided"),
         mean(F.col("_r_aid")).alias("renters_avg_aid"), mean(as_renters("_o_aid")).alias("owners_avg_aid"))
         .where("renters > 0"))
+
+
+# Homes without an assessment take the repair rate of the narrowest of these groups that has one.
+ALIKE = (["disasterNumber", "ownRent", "residenceType", "damagedZipCode"],
+         ["disasterNumber", "ownRent", "residenceType"], ["disasterNumber"])
+
+
+def repair_need_of_all(registrations: DataFrame) -> DataFrame:
+    """Homes that need repairs per disaster, with an estimate for those that were never assessed.
+
+    Inspectors don't visit all kinds of homes equally often, so the rate among assessed homes alone is
+    off. Homes still ``_waiting`` for a rate move up one group at a time, as sums: rows are read and
+    shuffled once. Without any assessed home there is no estimate.
+    """
+    assessed = F.coalesce(labelled_condition(), F.lit(False))
+    need = F.when(assessed, F.col(LABEL)).otherwise(0)
+    sums = registrations.select(
+        *ALIKE[0], F.lit(1).alias("registrations"), assessed.cast("bigint").alias("assessed"),
+        need.alias("repairs_assessed"), need.cast("double").alias("estimated_repairs"),
+        (~assessed).cast("bigint").alias("_waiting"))
+    counted = ["registrations", "assessed", "repairs_assessed", "estimated_repairs", "_waiting"]
+
+    def with_rate(rate: Column) -> dict[str, Column]:
+        found = rate.isNotNull()
+        return {"estimated_repairs": F.when(found, F.col("estimated_repairs") + F.col("_waiting") * rate)
+                                      .otherwise(F.col("estimated_repairs")),
+                "_waiting": F.when(found, 0).otherwise(F.col("_waiting"))}
+
+    for group in ALIKE:
+        sums = (sums.groupBy(*group).agg(*[F.sum(c).alias(c) for c in counted])
+                    .withColumns(with_rate(F.try_divide("repairs_assessed", "assessed"))))
+    every = Window.partitionBy(F.lit(1))  # one row per disaster
+    overall = F.try_divide(F.sum("repairs_assessed").over(every), F.sum("assessed").over(every))
+    done = sums.withColumns(with_rate(overall)).withColumn(
+        "estimated_repairs", F.when(F.col("_waiting") == 0, F.col("estimated_repairs")))
+    return done.select("disasterNumber", *counted[:4],
+                       F.try_divide(100 * F.col("repairs_assessed"), "assessed").alias("assessed_pct"),
+                       (100 * F.col("estimated_repairs") / F.col("registrations")).alias("estimated_pct"))

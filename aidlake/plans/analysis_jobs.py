@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aidlake.operators import analytics, comparisons
 from aidlake.plans.cleaning_jobs import load_clean, load_reported
-from aidlake.sources.registrations import read_table
+from aidlake.sources.registrations import read_registrations, read_table
 
 MIN_STATE_ROWS = 1000
 
@@ -72,3 +72,25 @@ def stable_block_repair_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aid_gap_like_households(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.aid_gap(load_reported(spark, data_dir))
+
+
+def repair_need_of_all_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Homes that need repairs per disaster, those never assessed included."""
+    return comparisons.repair_need_of_all(read_registrations(spark, data_dir))
+
+
+REPAIR_NEED_OF_ALL_REGISTRATIONS_SQL = """
+WITH r AS (
+  SELECT disasterNumber AS d, damagedZipCode AS zip, ownRent AS o, residenceType AS t,
+         CASE WHEN inspected = 1 AND id IS NOT NULL AND damagedStateAbbreviation IS NOT NULL
+                   AND primaryResidence IS NOT NULL THEN habitabilityRepairsRequired END AS need
+  FROM registrations),
+n AS (
+  SELECT d, need, COALESCE(need, AVG(need) OVER (PARTITION BY d, zip, o, t), AVG(need) OVER (PARTITION BY d, o, t),
+                           AVG(need) OVER (PARTITION BY d), AVG(need) OVER ()) AS estimate
+  FROM r)
+SELECT d AS disasterNumber, COUNT(*) AS registrations, COUNT(need) AS assessed,
+       CAST(COALESCE(SUM(need), 0) AS BIGINT) AS repairs_assessed, SUM(estimate) AS estimated_repairs,
+       100.0 * SUM(need) / NULLIF(COUNT(need), 0) AS assessed_pct, 100.0 * SUM(estimate) / COUNT(*) AS estimated_pct
+FROM n GROUP BY d
+"""

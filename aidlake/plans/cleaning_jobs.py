@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidlake.operators import analytics, clean, entities, places, validate
+from aidlake.operators import analytics, clean, entities, places, private_extract, validate
 from aidlake.schema import ENTITY_TABLES, INCOME, INCOME_FLAG, STATE
 from aidlake.session import output_dir
 from aidlake.sources import tables
@@ -125,6 +125,20 @@ def unique_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     return unique
 
 
+def publish_private_extract(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Household records without ids, each alike to those of at least ``k`` registrations.
+
+    The extract is checked before it is written. Rows released and withheld are stored by state.
+    """
+    root = output_dir(spark, "private-extract", data_dir)
+    rows = private_extract.generalise(load_clean(spark, data_dir), k).checkpoint(eager=True)
+    if not private_extract.exposed(rows, k).isEmpty():
+        raise ValueError(f"the extract would show households that fewer than {k} registrations are like")
+    tables.store_table(private_extract.withheld_by_state(rows), root, "withheld_by_state")
+    released = rows.where(F.col("area_level").isNotNull()).select(*private_extract.PUBLISHED)
+    return spark.read.parquet(tables.store_table(released, root, "households"))
+
+
 def rejoin_entity_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.rejoin_entities(entities.split_entities(load_clean(spark, data_dir)))
 

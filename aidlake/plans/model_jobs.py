@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidlake.ml import calibration, features, metrics, models, scoring
+from aidlake.ml import calibration, explanations, features, metrics, models, scoring
 from aidlake.operators import clean, sampling, triage
 from aidlake.operators.ranking import rank_by
 from aidlake.plans import cleaning_jobs, feature_jobs
@@ -200,17 +200,30 @@ def unassessed_features(spark: SparkSession, data_dir: str, codes: DataFrame) ->
     return with_codes.fillna(0, subset=[c for c in MODEL_FEATURES if c != "state_encoded"])
 
 
-def unassessed_risks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``disasterNumber, id, risk`` of unassessed registrations, by the stored forest."""
-    model = fitted_classifier(spark, data_dir)
+def waiting_homes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unassessed registrations with the features and state codes that the stored forest was trained on."""
     assessed = cleaning_jobs.load_clean(spark, data_dir, with_income=False)
     codes = features.state_codes(assessed.where(F.col("ownRent").isin(*features.TENURES))
                                          .select(F.col(STATE).alias("state")))
-    rows = unassessed_features(spark, data_dir, codes)
-    return models.score_classifier(model, rows, MODEL_FEATURES).select(
+    return unassessed_features(spark, data_dir, codes)
+
+
+def unassessed_risks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``disasterNumber, id, risk`` of unassessed registrations, by the stored forest."""
+    model = fitted_classifier(spark, data_dir)
+    return models.score_classifier(model, waiting_homes(spark, data_dir), MODEL_FEATURES).select(
         "disasterNumber", "id", F.col("probability").alias("risk"))
 
 
+def explain_repair_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature raised or lowered the risk of every home that waits for an assessment."""
+    model = fitted_classifier(spark, data_dir)
+    path = tables.current_version(spark, model_root(spark, data_dir), FOREST_NAME)
+    credits = explanations.leaf_credits(spark, path, len(MODEL_FEATURES))
+    return explanations.explain_risks(model, credits, waiting_homes(spark, data_dir), MODEL_FEATURES).select(
+        "id", "risk", "base_risk", "contributions", "top_reasons")
+
+
 def rank_registrations_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score unassessed registrations with the stored forest and rank them, riskiest first.
 

@@ -21,6 +21,7 @@ CASES = [
     (pj.value_distribution, pj.VALUE_DISTRIBUTION_SQL),
     (fj.encode_tenure, fj.ENCODE_TENURE_SQL),
     (fj.encode_residence_one_hot, fj.ENCODE_RESIDENCE_ONE_HOT_SQL),
+    (aj.repair_need_of_all_registrations, aj.REPAIR_NEED_OF_ALL_REGISTRATIONS_SQL),
     (rj.merge_registration_revisions, rj.MERGE_REGISTRATION_REVISIONS_SQL),
 ]
 
