@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidlake.operators import entities, medians, profile, validate
+from aidlake.operators import dependencies, entities, medians, profile, validate
 from aidlake.plans.cleaning_jobs import load_clean
 from aidlake.plans.sql_text import pct_sql
 from aidlake.schema import ENTITY_TABLES, INCOME, RAW_COLUMNS, STATE
@@ -104,3 +104,6 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 _TABLES = ["registrants", "damage_assessment", "assistance_outcomes", "location"]
 
 
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of the raw extract that one or two others determine: redundant columns, hidden keys and rules."""
+    return dependencies.column_dependencies(read_registrations(spark, data_dir))
