@@ -189,6 +189,31 @@ class Block:
         return near[~(self.bands[near, :self.here] == self.bands[x, :self.here]).any(axis=1)]
 
 
+def _deal(keys: DataFrame) -> DataFrame:
+    """Members of buckets with several components (``node, root, band``), dealt to pairs of blocks ``i, j``.
+
+    In a bucket of more than one block, members of its largest component meet only those of others, so
+    a few strays among very many near copies cost little more than reading the bucket.
+    """
+    mixed = keys.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n"), F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 < r1")
+    met = settle(keys.join(mixed.select("band", "n"), "band"), "near-duplicate-mixed")
+    largest = (met.where(F.col("n") > BLOCK_MEMBERS).groupBy("band", "root").agg(F.count(F.lit(1)).alias("size"))
+               .groupBy("band").agg(F.max(F.struct("size", "root")).alias("top")))
+    inside = F.coalesce(F.col("root") == F.col("top.root"), F.lit(False))
+    size = F.coalesce("top.size", F.lit(0))
+    blocks = lambda n: F.ceil(n / BLOCK_MEMBERS).cast("int")
+    place = lambda among: F.pmod(F.xxhash64("node"), among).cast("int")
+    return (met.join(largest, "band", "left")
+            .withColumns({"inside": inside, "outer": blocks(F.col("n") - size), "inner": blocks(size)})
+            .withColumn("own", F.when(F.col("inside"), F.col("outer") + place(F.col("inner")))
+                                .otherwise(place(F.col("outer"))))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("outer") - 1 + F.when(
+                F.col("inside"), 0).otherwise(F.col("inner")))))
+            .select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                    "own", "node", "root"))
+
+
 def _across(members: DataFrame, roots: DataFrame, nodes: DataFrame, limit: int, words: int,
             percent: int) -> DataFrame:
     """Links between members that share a bucket but not, so far, a component.
@@ -197,16 +222,9 @@ def _across(members: DataFrame, roots: DataFrame, nodes: DataFrame, limit: int,
     members with a close partner get their full sets, and only links leave a task.
     """
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    keys = placed.select("node", "root", F.explode("bands").alias("band"))
-    mixed = keys.groupBy("band").agg(
-        F.count(F.lit(1)).alias("n"), F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 < r1")
     part = ["band", "i", "j"]
     signs = members.select("node", "sketch", "bands")
-    dealt = (keys.join(mixed, "band").withColumn("blocks", F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int"))
-             .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                     "own", "node", "root"))
+    dealt = _deal(placed.select("node", "root", F.explode("bands").alias("band")))
 
     def pick(key: tuple, table: pa.Table) -> pa.Table:
         block, chosen = Block(key, table, limit), np.zeros(table.num_rows, bool)

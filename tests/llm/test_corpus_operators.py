@@ -21,8 +21,9 @@ def test_components_of_chains_loops_and_hubs(spark):
     assert roots == {**dict.fromkeys(range(1, 31), 0), 61: 60, **dict.fromkeys(range(71, 90), 70)}
 
 
-@pytest.mark.parametrize(("words", "percent"), [(3, 85), (5, 80)])
-def test_near_duplicate_groups_equal_brute_force(spark, words, percent):
+@pytest.mark.parametrize(("words", "percent", "block"), [(3, 85, 2048), (5, 80, 2048), (5, 80, 3)])
+def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, words, percent, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", block)
     rng = random.Random(9)
     base = [[f"w{rng.randrange(900)}" for _ in range(rng.choice([2, 4, 30, 120]))] for _ in range(25)]
     texts = [None, "", "  ", "One two", "one TWO"]
@@ -51,6 +52,27 @@ def test_near_duplicate_groups_equal_brute_force(spark, words, percent):
     assert all(r.kept == (r.doc_id == r.component_id) and r.n_shingles == len(sets[r.doc_id]) for r in got)
 
 
+def test_each_pair_across_components_meets_once(spark, monkeypatch):
+    """In a bucket of one large component and strays, in one of small components, and in a small one."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 10)
+    roots = {1: [0] * 500 + [500, 501, 501], 2: [i // 2 * 2 for i in range(31)], 3: [0, 0, 2], 4: [0] * 40}
+    keys = spark.createDataFrame([(i, r, band) for band, all_ in roots.items() for i, r in enumerate(all_)],
+                                 "node long, root long, band long")
+    met, rows = {}, {}
+    for part in near_duplicates._deal(keys).toPandas().groupby(["band", "i", "j"]):
+        (band, i, j), members = part
+        rows[band] = rows.get(band, 0) + len(members)
+        for x in members[members.own == i].itertuples():
+            for y in members[members.own == j].itertuples():
+                if x.root != y.root and (i != j or x.node < y.node):
+                    pair = (band, *sorted((x.node, y.node)))
+                    met[pair] = met.get(pair, 0) + 1
+    expected = {(band, a, b) for band, all_ in roots.items() for a in range(len(all_)) for b in range(a, len(all_))
+                if all_[a] != all_[b]}
+    assert set(met) == expected and set(met.values()) == {1}
+    assert rows[1] <= 500 + 3 * 51 and rows[3] == 3
+
+
 def test_one_of_repeated_rows_is_kept(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f")], "doc_id long, text string")
     got = near_duplicates.duplicate_groups(near_duplicates.number_rows(docs)).collect()
