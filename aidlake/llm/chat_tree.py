@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -123,11 +124,11 @@ def build_trees(chats: DataFrame) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = Tree()
         for batch in batches:
-            for conv_id, turns in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for conv_id, turns in zip(*batch.columns):
                 if tree.length >= ROW_CHARS or len(tree.chats) >= ROW_CHATS:
                     yield tree.row()
                     tree = Tree()
-                tree.add(conv_id, [(t["role"], t["text"]) for t in turns])
+                tree.add(conv_id.as_py(), [(t["role"], t["text"]) for t in turns.as_py()])
         if tree.chats:
             yield tree.row()
 
@@ -186,14 +187,18 @@ def encode_trees(trees: DataFrame, tokenizer_json: str) -> DataFrame:
     nothing behind the token itself. ``tokenizer_json`` must be a byte-level tokenizer, which keeps
     every character.
     """
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = id_cache(tokenizer_json)
-        ids_of = lambda text: np.frombuffer(encoder.ids(text), "<u4").tolist()
-        for batch in batches:
-            for tree in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist([encode_tree(tree, ids_of)], schema=TOKEN_TREES)
+    return trees.mapInArrow(lambda batches: encode_batches(batches, tokenizer_json), TOKEN_TREES_DDL)
+
 
-    return trees.mapInArrow(encode, TOKEN_TREES_DDL)
+def encode_batches(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
+    """:func:`encode_tree` for each row. Only one tree at a time is held as Python objects, which take
+    many times its size."""
+    encoder = id_cache(tokenizer_json)
+    ids_of = lambda text: np.frombuffer(encoder.ids(text), "<u4").tolist()
+    for batch in batches:
+        for k in range(batch.num_rows):
+            tree = batch.slice(k, 1).to_pylist()[0]
+            yield pa.RecordBatch.from_pylist([encode_tree(tree, ids_of)], schema=TOKEN_TREES)
 
 
 def token_bytes(tokenizer_json: str) -> list[bytes]:
@@ -210,6 +215,12 @@ def token_bytes(tokenizer_json: str) -> list[bytes]:
             for k in range(tokenizer.get_vocab_size())]
 
 
+DIGESTS = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
+                     ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
+DIGESTS_DDL = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+               "formatted_chars long")
+
+
 def read_chats(token_trees: DataFrame, tokenizer_json: str) -> DataFrame:
     """What each conversation trains on, read back from the tokens of :func:`encode_trees`.
 
@@ -217,39 +228,45 @@ def read_chats(token_trees: DataFrame, tokenizer_json: str) -> DataFrame:
     role, line break, text, line break for each turn; length and digest of all text under the loss
     mask; and the length of the conversation as it is written.
     """
-    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-    ddl = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = token_bytes(tokenizer_json)
-        text = lambda ids: b"".join(map(known.__getitem__, ids)).decode()
-
-        def digest(tree: dict, leaf: int) -> tuple:
-            turns, loss, loss_chars, written_chars = hashlib.sha256(), hashlib.sha256(), 0, 0
-            path = []
-            while leaf >= 0:
-                path.append(tree["nodes"][leaf])
-                leaf = path[-1]["parent"]
-            for node in reversed(path):
-                ids = tree["ids"][node["start"]:node["end"]]
-                written = text(ids)
-                role, said = read_turn(written)
-                turns.update(f"{role}\n{said}\n".encode())
-                under = plain(text(i for i, own in zip(ids, tree["learned"][node["start"]:node["end"]]) if own))
-                loss.update(under.encode())
-                loss_chars += len(under)
-                written_chars += len(written)
-            return len(path), turns.hexdigest(), loss_chars, loss.hexdigest(), written_chars
-
-        for batch in batches:
-            for tree in batch.to_pylist():
-                by_leaf: dict[int, tuple] = {}
-                rows = []
-                for chat in tree["chats"]:
-                    if chat["leaf"] not in by_leaf:
-                        by_leaf[chat["leaf"]] = digest(tree, chat["leaf"])
-                    rows.append((chat["conv_id"], *by_leaf[chat["leaf"]]))
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-
-    return token_trees.mapInArrow(read, ddl)
+    return token_trees.mapInArrow(lambda batches: read_batches(batches, tokenizer_json), DIGESTS_DDL)
+
+
+def read_batches(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
+    """The rows of :func:`read_chats`, one batch for each tree. Tokens stay in Arrow's memory."""
+    known = np.array(token_bytes(tokenizer_json), dtype=object)
+    for batch in batches:
+        for ids, learned, nodes, chats in zip(*(batch.column(c) for c in ("ids", "learned", "nodes", "chats"))):
+            leaves, conv_ids = (chats.values.field(c).to_pylist() for c in ("leaf", "conv_id"))
+            by_leaf = _digest_paths(ids.values.to_numpy(), learned.values.to_numpy(zero_copy_only=False),
+                                    nodes.values, set(leaves), known)
+            rows = [(conv_id, *by_leaf[leaf]) for conv_id, leaf in zip(conv_ids, leaves)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), DIGESTS)], schema=DIGESTS)
+
+
+def _digest_paths(ids: np.ndarray, learned: np.ndarray, nodes: pa.StructArray, leaves: set[int],
+                  known: np.ndarray) -> dict[int, tuple]:
+    """For each of ``leaves``, the digests of its path. Every node is read once, after its parent, whose
+    digests it goes on from."""
+    text = lambda part: b"".join(known[part].tolist()).decode()
+    parents, starts, ends = (nodes.field(c).to_pylist() for c in ("parent", "start", "end"))
+    followers = Counter(parents)
+    under_way = {-1: (0, hashlib.sha256(), 0, hashlib.sha256(), 0)}
+    found = {}
+    for k, (parent, start, end) in enumerate(zip(parents, starts, ends)):
+        followers[parent] -= 1
+        if followers[parent]:
+            n_turns, turns, loss_chars, loss, written_chars = under_way[parent]
+            turns, loss = turns.copy(), loss.copy()
+        else:
+            n_turns, turns, loss_chars, loss, written_chars = under_way.pop(parent)
+        own = ids[start:end]
+        written, under = text(own), plain(text(own[learned[start:end]]))
+        role, said = read_turn(written)
+        turns.update(f"{role}\n{said}\n".encode())
+        loss.update(under.encode())
+        state = n_turns + 1, turns, loss_chars + len(under), loss, written_chars + len(written)
+        if k in leaves:
+            found[k] = state[0], turns.hexdigest(), state[2], loss.hexdigest(), state[4]
+        if followers[k]:
+            under_way[k] = state
+    return found

@@ -107,7 +107,9 @@ def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_chats(chats: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Format conversations as prefix trees of tokens, store them, and read back what each one trains on."""
     path, known = run_dir(chats.sparkSession, "chat-trees"), _tokenizer(tokenizer, "byte_bpe_50k.json")
-    chat_tree.encode_trees(chat_tree.build_trees(chats), known).write.parquet(path)
+    # a reader unpacks a whole row group of nested columns at once
+    (chat_tree.encode_trees(chat_tree.build_trees(chats), known)
+     .write.option("parquet.block.size", 16 << 20).parquet(path))
     return chat_tree.read_chats(chats.sparkSession.read.schema(chat_tree.TOKEN_TREES_DDL).parquet(path), known)
 
 

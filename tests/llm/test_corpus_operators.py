@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -176,6 +178,28 @@ def test_chats_are_read_back_whole(spark, monkeypatch, row_chats):
     assert chat_tree.build_trees(frame.limit(0)).count() == 0
 
 
+def test_chats_are_read_one_tree_at_a_time():
+    text = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tree = chat_tree.Tree()
+    # made up for the test
+    tree.add(1, [("user", "how much is two and two? " * 2000), ("assistant", "four, as ever. " * 2000)])
+
+    def peak(step, batch):
+        list(step(iter([batch]), text))  # fills the tokenizer's cache
+        tracemalloc.start()
+        try:
+            for _ in step(iter([batch]), text):
+                pass
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    encoded = next(chat_tree.encode_batches(iter([tree.row()]), text))
+    many = lambda batch: pa.Table.from_batches([batch] * 40).combine_chunks().to_batches()[0]
+    for step, batch in ((chat_tree.encode_batches, tree.row()), (chat_tree.read_batches, encoded)):
+        assert peak(step, many(batch)) < 2 * peak(step, batch)
+
+
 def test_shared_turns_are_written_once_and_attend_to_their_path():
     tree = chat_tree.Tree()
     tree.add(1, [("user", "hi"), ("assistant", "a")])
