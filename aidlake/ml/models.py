@@ -11,6 +11,7 @@ Settings that match common single-machine tree ensembles:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -29,6 +30,9 @@ FOREST = dict(numTrees=100, maxDepth=10, featureSubsetStrategy="4", seed=42, max
 BOOSTING = dict(maxIter=100, maxDepth=4, stepSize=0.05, subsamplingRate=0.8, seed=42, maxBins=64,
                 cacheNodeIds=True, maxMemoryInMB=1024, checkpointInterval=10)
 
+# About 320 MB of a forest's training data.
+ROWS_PER_TASK = 200_000
+
 KINDS = {"forest": RandomForestClassificationModel, "boosting": GBTRegressionModel, "isotonic": IsotonicRegressionModel}
 
 
@@ -37,12 +41,22 @@ def with_vector(df: DataFrame, features: Sequence[str], out: str = "features_vec
     return df.withColumn(out, array_to_vector(F.array(*[F.col(c).cast("double") for c in features])))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Training rows in parts of at most about ``ROWS_PER_TASK``.
+
+    A tree ensemble keeps two numbers for each tree beside every row, so a part that is small in a
+    shuffle grows to many times its size in training. A table that fits into one part stays as it is.
+    """
+    parts = math.ceil(rows.count() / ROWS_PER_TASK)
+    return rows.repartition(max(parts, rows.sparkSession.sparkContext.defaultParallelism)) if parts > 1 else rows
+
+
 def train_classifier(train: DataFrame, features: Sequence[str], label: str = "target",
                      params: dict | None = None) -> RandomForestClassificationModel:
     """Random forest on class-balanced weights (see ``features.class_weights``)."""
     weights = sized_lookup(class_weights(train, label).select(F.col(label).alias("_w_label"),
                                                               F.col("weight").alias("_weight")))
-    rows = (with_vector(train, features)
+    rows = (with_vector(spread(train), features)
             .join(weights, F.col(label) == F.col("_w_label"))
             .select("features_vec", F.col(label).cast("double").alias("_label"), "_weight"))
     forest = RandomForestClassifier(featuresCol="features_vec", labelCol="_label",
@@ -75,7 +89,7 @@ def train_regressor(train: DataFrame, features: Sequence[str], target: str,
                     params: dict | None = None) -> GBTRegressionModel:
     """Gradient-boosted trees on ``target``; lineage is checkpointed every 10 trees."""
     ensure_checkpoint_dir(train.sparkSession)
-    rows = with_vector(train, features).select("features_vec", F.col(target).alias("_target"))
+    rows = with_vector(spread(train), features).select("features_vec", F.col(target).alias("_target"))
     booster = GBTRegressor(featuresCol="features_vec", labelCol="_target",
                            **{**BOOSTING, **(params or {})})
     return booster.fit(rows)

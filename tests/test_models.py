@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from aidlake.ml import models
 from aidlake.plans import model_jobs
 
 
@@ -31,3 +32,10 @@ def test_regressor_explains_log_loss(spark, sf_mid):
     assert report.r2_log > 0
     preds = model_jobs.predict_property_loss(spark, sf_mid)
     assert preds.count() == report.n_test
+
+
+def test_training_rows_are_spread_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 100)
+    sizes = [len(part) for part in models.spread(spark.range(0, 2000, 1, 1)).rdd.glom().collect()]
+    assert sum(sizes) == 2000 and max(sizes) <= 150
+    assert models.spread(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() == 1
