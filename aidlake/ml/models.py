@@ -52,13 +52,18 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def train_classifier(train: DataFrame, features: Sequence[str], label: str = "target",
-                     params: dict | None = None) -> RandomForestClassificationModel:
-    """Random forest on class-balanced weights (see ``features.class_weights``)."""
-    weights = sized_lookup(class_weights(train, label).select(F.col(label).alias("_w_label"),
-                                                              F.col("weight").alias("_weight")))
+                     params: dict | None = None, copies: str | None = None) -> RandomForestClassificationModel:
+    """Random forest on class-balanced weights (see ``features.class_weights``).
+
+    ``copies`` names a column that says for how many equal rows a row stands. Score with the model only
+    after saving and loading it: a fresh one holds its session, which can't always be sent to executors.
+    """
+    weights = sized_lookup(class_weights(train, label, copies).select(F.col(label).alias("_w_label"),
+                                                                      F.col("weight").alias("_weight")))
+    weight = F.col("_weight") * F.col(copies) if copies else F.col("_weight")
     rows = (with_vector(spread(train), features)
             .join(weights, F.col(label) == F.col("_w_label"))
-            .select("features_vec", F.col(label).cast("double").alias("_label"), "_weight"))
+            .select("features_vec", F.col(label).cast("double").alias("_label"), weight.alias("_weight")))
     forest = RandomForestClassifier(featuresCol="features_vec", labelCol="_label",
                                     weightCol="_weight", **{**FOREST, **(params or {})})
     return forest.fit(rows)
