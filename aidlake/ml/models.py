@@ -116,6 +116,12 @@ def save_model(model, root: str, name: str) -> str:
     return path
 
 
+def reloaded(model, path: str):
+    """The model as read back from ``path``, where it is saved first."""
+    model.write().save(path)
+    return type(model).load(path)
+
+
 def load_model(spark: SparkSession, root: str, name: str, kind: str = "forest"):
     """Load the latest saved version of a model, or None if none was saved."""
     path = tables.current_version(spark, root, name)

@@ -160,7 +160,8 @@ def _score_unseen(rows: DataFrame, disaster: int, root: str) -> tuple[float | No
                            .drop("grossIncome").withColumnRenamed("_bin", "grossIncome"))
     kinds = _materialise(encode(train).groupBy(*REGISTRATION_TIME_FEATURES, "target")
                          .agg(F.count(F.lit(1)).alias("copies")))
-    model = models.train_classifier(kinds, REGISTRATION_TIME_FEATURES, copies="copies")
+    model = models.reloaded(models.train_classifier(kinds, REGISTRATION_TIME_FEATURES, copies="copies"),
+                            f"{root}/without-{disaster}")
     scored = models.score_classifier(model, encode(rows.where(F.col("disasterNumber") == disaster)),
                                      REGISTRATION_TIME_FEATURES)
     score = metrics.classification_metrics(scored, "target", "prediction").first()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from aidlake.ml import models
@@ -39,3 +40,12 @@ def test_training_rows_are_spread_by_their_number(spark, monkeypatch):
     sizes = [len(part) for part in models.spread(spark.range(0, 2000, 1, 1)).rdd.glom().collect()]
     assert sum(sizes) == 2000 and max(sizes) <= 150
     assert models.spread(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() == 1
+
+
+def test_unseen_disasters_after_an_observed_write(spark, sf_small):
+    seen = Observation()
+    spark.range(5).observe(seen, F.count(F.lit(1)).alias("n")).write.format("noop").mode("overwrite").save()
+    assert seen.get["n"] == 5
+    found = model_jobs.evaluate_unseen_disasters(spark, sf_small, min_rows=120).collect()
+    assert found and len({r.n_train + r.n_test for r in found}) == 1
+    assert all(0 <= r.accuracy <= 1 and 0 <= r.f1 <= 1 for r in found)
