@@ -13,16 +13,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from aidlake.functions.rounding import pct_half_up
 from aidlake.operators import clean
 from aidlake.operators.joins import sized_lookup
-from aidlake.operators.revisions import WINNER_FIELDS, apply_winners
+from aidlake.operators.revisions import WINNER_FIELDS, apply_winners, latest_revisions
 from aidlake.schema import LABEL, REVISED_COLUMNS, STATE
 from aidlake.streaming.batches import BatchOutputs
 
@@ -121,41 +119,25 @@ def late_revisions(spark: SparkSession, out_root: str) -> DataFrame:
 TOTALS_SCHEMA = f"{STATE} string, total bigint, repairs_needed bigint"
 # A change of one id's winning revision: sign -1 with the old winner (action NULL when
 # the id had none), sign +1 with the new one.
-CHANGE_SCHEMA = ("id string, sign int, action string, inspected bigint, "
+CHANGE_SCHEMA = ("id string, sign int, revised_at timestamp, revision_id bigint, action string, inspected bigint, "
                  "habitabilityRepairsRequired bigint, destroyed bigint, waterLevel bigint, "
                  "rpfvl double, ppfvl double, grossIncome bigint")
-WINNER_STATE_SCHEMA = ("revised_us bigint, revision_id bigint, action string, inspected bigint, "
-                       "habitabilityRepairsRequired bigint, destroyed bigint, waterLevel bigint, "
-                       "rpfvl double, ppfvl double, grossIncome bigint")
-_CHANGE_COLUMNS = [c.split()[0] for c in CHANGE_SCHEMA.split(", ")]
-_INT_FIELDS = ["inspected", "habitabilityRepairsRequired", "destroyed", "waterLevel", "grossIncome"]
-
-
-def _plain(v, whole: bool = False):
-    """A pandas cell as a plain Python value, NULL for missing."""
-    if v is None or v is pd.NA or (isinstance(v, float) and pd.isna(v)):
-        return None
-    v = v.item() if hasattr(v, "item") else v
-    return int(v) if whole else v
-
-
-def _advance_winner(key, frames, state):
-    """Keep one id's winning revision in state; emit the change when it moves."""
-    old = tuple(state.get) if state.exists else None
-    frame = pd.concat([f for f in frames if len(f)], ignore_index=True)
-    stamps = pd.to_datetime(frame["revised_at"], utc=True)
-    frame["revised_us"] = (stamps - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)
-    top = frame.sort_values(["revised_us", "revision_id"]).iloc[-1]
-    new = (int(top["revised_us"]), int(top["revision_id"]), _plain(top["action"]),
-           *[_plain(top[c], whole=c in _INT_FIELDS) for c in REVISED_COLUMNS])
-    if old is not None and (old[0], old[1]) >= (new[0], new[1]):
-        return
-    state.update(new)
-    before = old[2:] if old is not None else (None,) * (len(REVISED_COLUMNS) + 1)
-    out = pd.DataFrame([(key[0], -1, *before), (key[0], 1, *new[2:])], columns=_CHANGE_COLUMNS)
-    for c in _INT_FIELDS:
-        out[c] = out[c].astype("Int64")
-    yield out
+
+
+def winner_changes(earlier: DataFrame, batch: DataFrame) -> DataFrame:
+    """The ids whose winning revision moves with ``batch``, each with its old and its new winner.
+
+    ``earlier`` holds the changes of all batches before.
+    """
+    came = latest_revisions(batch)
+    known = latest_revisions(earlier.where(F.col("sign") == 1).join(came.select("id"), "id", "left_semi"))
+    winner = lambda side: F.struct(*[F.col(f"{side}.{c}") for c in WINNER_FIELDS])
+    newer = lambda side: F.struct(f"{side}.revised_at", f"{side}.revision_id")
+    moved = (came.alias("new").join(known.alias("old"), F.col("new.id") == F.col("old.id"), "left")
+                 .where(F.col("old.id").isNull() | (newer("new") > newer("old"))))
+    both = F.explode(F.array(F.struct(F.lit(-1).alias("sign"), winner("old").alias("w")),
+                             F.struct(F.lit(1).alias("sign"), winner("new").alias("w"))))
+    return moved.select(F.col("new.id").alias("id"), both.alias("c")).select("id", "c.sign", "c.w.*")
 
 
 def _contributions(rows: DataFrame, sign: int) -> DataFrame:
@@ -169,26 +151,23 @@ def start_state_rates(spark: SparkSession, registrations: DataFrame, incoming: s
                       available_now: bool = True) -> StreamingQuery:
     """Maintain per-state clean totals of the merged registrations as revisions arrive.
 
-    Each id's winning revision is kept in the streaming state store
-    (``applyInPandasWithState``); a batch emits only the ids whose winner moved, with
-    the old and the new winner, and those changes are written once per batch. Their
+    A batch's winning revision per id is compared with the one that earlier batches left. Only
+    ids whose winner moved are written, with the old and the new winner. Their
     registrations rows (a semi-join on id) are evaluated under both winners, and the
     difference of their clean contributions is added to the previous batch's totals.
-    A batch costs in proportion to what it changes, not to the registrations or to the
-    revision history.
+    Each batch reads the registrations' columns it needs and the changes of earlier batches.
     """
     outputs = BatchOutputs(spark, f"{out_root}/outputs")
     feed = _source(spark, incoming, schema, files_per_batch)
-    changes = (feed.select("id", "revised_at", "revision_id", "action", *REVISED_COLUMNS)
-                   .groupBy("id")
-                   .applyInPandasWithState(_advance_winner, CHANGE_SCHEMA, WINNER_STATE_SCHEMA,
-                                           "append", GroupStateTimeout.NoTimeout))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if outputs.committed("totals", batch_id):
             return
-        outputs.write(batch, "changes", batch_id)
-        moved = spark.read.schema(CHANGE_SCHEMA).parquet(dict(outputs.paths("changes"))[batch_id])
+        before = [path for b, path in outputs.paths("changes") if b < batch_id]
+        changes = spark.read.schema(CHANGE_SCHEMA)
+        earlier = changes.parquet(*before) if before else spark.createDataFrame([], CHANGE_SCHEMA)
+        outputs.write(winner_changes(earlier, batch), "changes", batch_id)
+        moved = changes.parquet(dict(outputs.paths("changes"))[batch_id])
         earlier = [(b, p) for b, p in outputs.paths("totals") if b < batch_id]
         totals = (spark.read.schema(TOTALS_SCHEMA).parquet(earlier[-1][1]) if earlier
                   else _contributions(registrations, 1))
@@ -201,7 +180,7 @@ def start_state_rates(spark: SparkSession, registrations: DataFrame, incoming: s
                                  F.sum("repairs_needed").cast("bigint").alias("repairs_needed")))
         outputs.write(new_totals, "totals", batch_id)
 
-    return _start(changes, handle, out_root, "append", available_now)
+    return _start(feed, handle, out_root, "append", available_now)
 
 
 def state_rates(spark: SparkSession, out_root: str, min_count: int = 1000) -> DataFrame:

@@ -12,6 +12,7 @@ from aidlake.operators import revisions
 from aidlake.schema import RAW_COLUMNS
 from aidlake.plans import revision_jobs
 from aidlake.sources.registrations import read_registrations, read_table
+from aidlake.streaming.revisions import CHANGE_SCHEMA, winner_changes
 from tests.compare import assert_same_rows, duckdb_result
 
 
@@ -70,3 +71,21 @@ def test_withdraw_removes_every_copy(spark, sf_small):
 def test_revision_delay_medians_are_exact(spark, sf_mid):
     got = revision_jobs.revision_delay_by_source(spark, sf_mid).drop("p90_delay_minutes")
     assert_same_rows(got, duckdb_result(sf_mid, revision_jobs.REVISION_DELAY_MEDIANS_SQL))
+
+
+def test_a_batch_changes_only_the_winners_it_beats(spark):
+    names = ["id", "revised_at", "revision_id", "action", "inspected"]
+    rest = [c for c in CHANGE_SCHEMA.split(", ") if c.split()[0] not in ("sign", *names)]
+
+    def batch(*rows):
+        frame = spark.createDataFrame(rows, "id string, at int, revision_id bigint, action string, inspected bigint")
+        return frame.selectExpr("id", "timestamp_seconds(at) revised_at", "revision_id", "action", "inspected",
+                                *[f"cast(null as {c.split()[1]}) {c.split()[0]}" for c in rest])
+
+    changes = lambda df: sorted((r.id, r.sign, r.revision_id, r.action) for r in df.collect())
+    first = winner_changes(spark.createDataFrame([], CHANGE_SCHEMA),
+                           batch(("a", 5, 1, "update", 1), ("a", 3, 9, "update", 0), ("b", 5, 2, "update", 1)))
+    assert changes(first) == [("a", -1, None, None), ("a", 1, 1, "update"), ("b", -1, None, None), ("b", 1, 2, "update")]
+    # a late revision, a copy of the winner, and a withdrawal that wins a tie by its number
+    second = winner_changes(first, batch(("a", 4, 7, "update", 0), ("a", 5, 1, "update", 1), ("b", 5, 3, "withdraw", None)))
+    assert changes(second) == [("b", -1, 2, "update"), ("b", 1, 3, "withdraw")]
