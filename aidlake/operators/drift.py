@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,6 +13,9 @@ from pyspark.sql import types as T
 from aidlake.operators.joins import sized_lookup
 from aidlake.session import ensure_checkpoint_dir
 
+RUNNING = "part int, column int, file_name string, file_upto bigint, stored_upto bigint"
+RUNNING_NAMES = [c.split()[0] for c in RUNNING.split(", ")]
+
 
 def _ordered_value(field: T.StructField) -> Column:
     """A column's value in a type that all columns share and that keeps its order, NULL first."""
@@ -35,6 +40,26 @@ def _value_counts(df: DataFrame, columns: Sequence[str], file_name: Column) -> D
               .groupBy("file_name", "cell.column", "cell.value").agg(F.count(F.lit(1)).alias("n")))
 
 
+def _running_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each row of a file in a partition of ordered values, the file's and the registrations' rows so far.
+
+    Only the counts reached are kept from one batch to the next.
+    """
+    in_files, in_stored = defaultdict(int), defaultdict(int)
+    for rows in batches:
+        of_file = rows["file_name"].notna()
+        stored = rows["n"].where(~of_file, 0).groupby(rows["column"])
+        rows["stored_upto"] = stored.cumsum() + rows["column"].map({c: in_stored[c] for c in rows["column"].unique()})
+        for c, n in stored.sum().items():
+            in_stored[c] += n
+        found = rows[of_file]
+        keys = [found["column"], found["file_name"]]
+        before = [in_files[k] for k in zip(*keys)]
+        yield found.assign(file_upto=found.groupby(keys)["n"].cumsum() + before)[RUNNING_NAMES]
+        for k, n in found.groupby(keys)["n"].sum().items():
+            in_files[k] += n
+
+
 def delivery_drift(delivered: DataFrame, registrations: DataFrame, columns: Sequence[str],
                    least: float = 0.05, factor: float = 1.63) -> DataFrame:
     """Per file and column, the largest gap between the file's and the registrations' share of rows up to a value.
@@ -44,14 +69,20 @@ def delivery_drift(delivered: DataFrame, registrations: DataFrame, columns: Sequ
     code point. Without registrations there is nothing to compare with, hence no rows.
 
     Rows are counted per value first. Spark then orders the values over all its partitions, and running
-    counts inside a partition are raised by the totals of those before it, so no column or file
-    has to fit into one task.
+    counts inside a partition are raised by the totals of those before it. They are taken in one pass over
+    the ordered values, so no column, file or partition has to fit into a task's memory.
     """
     ensure_checkpoint_dir(registrations.sparkSession)
-    counts = (_value_counts(delivered, columns, F.col("file_name"))
-              .unionByName(_value_counts(registrations, columns, F.lit(None).cast("string"))))
-    placed = (counts.orderBy("column", "value").checkpoint(eager=True)
-                    .withColumn("part", F.spark_partition_id()))
+    # A file is compared just below each of its values and at it, the registrations' rows of that value in between.
+    sides = F.explode(F.array(F.struct(F.lit(0).alias("side"), F.lit(0).cast("bigint").alias("n")),
+                              F.struct(F.lit(2).alias("side"), F.col("n"))))
+    in_files = (_value_counts(delivered, columns, F.col("file_name")).select("file_name", "column", "value", sides.alias("s"))
+                .select("file_name", "column", "value", "s.side", "s.n"))
+    in_stored = (_value_counts(registrations, columns, F.lit(None).cast("string"))
+                 .select("file_name", "column", "value", F.lit(1).alias("side"), "n"))
+    placed = (in_files.unionByName(in_stored).orderBy("column", "value", "side")
+                      .select("file_name", "column", "n").checkpoint(eager=True)
+                      .select(F.spark_partition_id().alias("part"), "*"))
     stored = F.when(F.col("file_name").isNull(), F.col("n")).otherwise(0)
 
     totals = placed.groupBy("part", "column", "file_name").agg(F.sum("n").alias("n"))
@@ -64,28 +95,15 @@ def delivery_drift(delivered: DataFrame, registrations: DataFrame, columns: Sequ
         F.coalesce(F.sum(stored).over(column.orderBy("part").rangeBetween(*earlier)), F.lit(0))
          .alias("stored_before")).where(F.col("file_name").isNotNull() & (F.col("n_stored") > 0))
 
-    here = Window.partitionBy("part", "column")
-    running = placed.select(
-        "part", "column", "file_name", "n",
-        F.sum("n").over(Window.partitionBy("part", "column", "file_name").orderBy("value")).alias("file_upto"),
-        F.sum(stored).over(here.orderBy("value")).alias("stored_upto"),
-        F.sum(stored).over(Window.partitionBy("part", "column", "value")).alias("stored_equal"),
-    ).where(F.col("file_name").isNotNull())
-
-    def gap(in_file: Column, in_stored: Column) -> Column:
-        return F.abs((F.col("file_before") + in_file) / F.col("n_rows")
-                     - (F.col("stored_before") + in_stored) / F.col("n_stored"))
-
     # Between two values of a file only the registrations' share moves, so its ends suffice.
-    upto = gap(F.col("file_upto"), F.col("stored_upto"))
-    below = gap(F.col("file_upto") - F.col("n"), F.col("stored_upto") - F.col("stored_equal"))
+    gap = F.abs((F.col("file_before") + F.col("file_upto")) / F.col("n_rows")
+                - (F.col("stored_before") + F.col("stored_upto")) / F.col("n_stored"))
     limit = F.lit(factor) * F.sqrt(1 / F.col("n_rows") + 1 / F.col("n_stored"))
-    return (running.join(sized_lookup(offsets), ["part", "column", "file_name"])
-                   .groupBy("file_name", "column", "n_rows", "n_stored")
-                   .agg(F.max(F.greatest(upto, below)).alias("distance"))
-                   .select("file_name", F.array(*map(F.lit, columns))[F.col("column")].alias("column_name"),
-                           "n_rows", "distance",
-                           ((F.col("distance") > least) & (F.col("distance") > limit)).alias("drifted")))
+    return (placed.mapInPandas(_running_counts, RUNNING).join(sized_lookup(offsets), ["part", "column", "file_name"])
+                  .groupBy("file_name", "column", "n_rows", "n_stored").agg(F.max(gap).alias("distance"))
+                  .select("file_name", F.array(*map(F.lit, columns))[F.col("column")].alias("column_name"),
+                          "n_rows", "distance",
+                          ((F.col("distance") > least) & (F.col("distance") > limit)).alias("drifted")))
 
 
 def files_to_review(drift: DataFrame) -> DataFrame:

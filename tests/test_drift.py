@@ -65,3 +65,21 @@ def test_equal_files_do_not_drift_and_a_shifted_one_is_listed(spark):
     assert [tuple(r) for r in drift.files_to_review(found).collect()] == [("shifted.csv", ["income"])]
     assert drift.delivery_drift(same, stored.limit(0), ["income", "city"]).count() == 0
     assert drift.delivery_drift(same.limit(0), stored, ["income", "city"]).count() == 0
+
+
+def test_counts_run_on_from_batch_to_batch_without_windows(spark):
+    """A window would hold all values of a partition in a task's memory."""
+    stored = spark.range(500).select((F.col("id") * 7 % 90).alias("income"), F.col("id").cast("string").alias("city"))
+    files = [stored.limit(200).withColumn("file_name", F.lit("a.csv")),
+             stored.where("income > 30").withColumn("file_name", F.lit("b.csv"))]
+    rows = {name: df.collect() for name, df in zip(("a.csv", "b.csv"), files)}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        found = drift.delivery_drift(files[0].unionByName(files[1]), stored, ["income", "city"])
+        got = {(r.file_name, r.column_name): r.distance for r in found.collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    everything = stored.collect()
+    assert got == {(f, c): pytest.approx(_distance([r[c] for r in rows[f]], [r[c] for r in everything]), abs=1e-12)
+                   for f in rows for c in ("income", "city")}
+    assert "Window" not in found._jdf.queryExecution().toString()
