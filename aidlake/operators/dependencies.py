@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aidlake.session import ensure_checkpoint_dir
+
 RESULT = "determinant string, dependent string, n_values bigint"
 
 
@@ -18,19 +21,22 @@ def _quoted(name: str) -> Column:
 
 
 class _Sample:
-    """Up to about ``rows`` rows as numbers, equal where values are equal.
+    """Some rows of a table as numbers, equal where values are equal.
 
     A set of columns that doesn't determine another here doesn't do so in the whole table either. So the
     sample only spares passes over the table; it never decides that a dependency holds.
     """
 
-    def __init__(self, df: DataFrame, n_rows: int, rows: int, seed: int = 42):
-        part = df if n_rows <= rows else df.sample(rows / n_rows, seed)
-        cells = part.select(*[F.xxhash64(_quoted(c), _quoted(c).isNull()).alias(f"c{i}")
+    def __init__(self, df: DataFrame):
+        cells = df.select(*[F.xxhash64(_quoted(c), _quoted(c).isNull()).alias(f"c{i}")
                               for i, c in enumerate(df.columns)]).toPandas()
         self.columns = df.columns
         self.codes = np.column_stack([np.unique(cells[c], return_inverse=True)[1] for c in cells])
 
+    def nearly_unique(self) -> list[str]:
+        """Columns in which nine of ten rows have a value of their own."""
+        return [c for c, codes in zip(self.columns, self.codes.T) if len(np.unique(codes)) > 0.9 * len(codes)]
+
     def refuted(self, determinant: Sequence[str]) -> set[str]:
         keys = self.codes[:, [self.columns.index(c) for c in determinant]]
         order = np.lexsort(keys.T) if determinant else np.arange(len(keys))
@@ -40,6 +46,31 @@ class _Sample:
         return {c for c, d in zip(self.columns, differ) if d}
 
 
+class _Repeats(NamedTuple):
+    """The rows that share their value of a column with another row, and how many values occur once.
+
+    Only rows that agree can break a dependency, so these rows decide all sets with that column.
+    """
+    table: DataFrame
+    sample: _Sample
+    once: int
+
+
+def _repeats(df: DataFrame, column: str, n_rows: int, sample_rows: int) -> _Repeats | None:
+    """The repeats of a column, or None if they are more than a quarter of the table."""
+    counts = df.groupBy(_quoted(column).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    once = counts.agg(F.count_if(F.col("_n") == 1)).first()[0]
+    n_shared = n_rows - once
+    if n_shared > n_rows / 4:
+        return None
+    ensure_checkpoint_dir(df.sparkSession)
+    table = df.join(counts.where("_n > 1").select("_value"), _quoted(column).eqNullSafe(F.col("_value")),
+                    "left_semi").checkpoint(eager=True)
+    # whole groups of equal values, as single rows of them refute nothing
+    groups = table.where(F.pmod(F.xxhash64(_quoted(column)), F.lit(1 + n_shared // sample_rows)) == 0)
+    return _Repeats(table, _Sample(groups.limit(2 * sample_rows)), once)
+
+
 def _determined(df: DataFrame, determinant: Sequence[str], candidates: Sequence[str]) -> tuple[set[str], int]:
     """Those of ``candidates`` that have one value for each value of ``determinant`` in all rows, and how
     many values it has. Only these columns are read, and rows are combined before they are shuffled."""
@@ -50,7 +81,7 @@ def _determined(df: DataFrame, determinant: Sequence[str], candidates: Sequence[
                                                           for i, c in enumerate(candidates)])
     row = groups.agg(F.count(F.lit(1)).alias("n"), *[F.min(f"_{i}").alias(f"_{i}")
                                                      for i in range(len(candidates))]).first()
-    return {c for i, c in enumerate(candidates) if row[f"_{i}"]}, row["n"]
+    return {c for i, c in enumerate(candidates) if row[f"_{i}"] is not False}, row["n"]
 
 
 def column_dependencies(df: DataFrame, sample_rows: int = 50_000, at_once: int = 8) -> DataFrame:
@@ -58,20 +89,24 @@ def column_dependencies(df: DataFrame, sample_rows: int = 50_000, at_once: int =
 
     NULL equals NULL. The empty set determines columns of a single value. Sets are tried from small to
     large, and a set is left out where a smaller one inside it already does the same. What a sample of
-    rows doesn't refute is checked on all rows, one aggregation for each set, ``at_once`` side by side.
+    rows doesn't refute is checked by one aggregation for each set, ``at_once`` side by side: on all rows, or,
+    for sets with a nearly unique column, on the few rows that repeat a value of it.
     A table without rows has no dependencies. Columns must be of types that have an order.
     """
     spark, columns, n_rows = df.sparkSession, sorted(df.columns), df.count()
     if n_rows == 0:
         return spark.createDataFrame([], RESULT)
-    sample = _Sample(df, n_rows, sample_rows)
+    sample = _Sample(df if n_rows <= sample_rows else df.sample(sample_rows / n_rows, 42))
+    repeats = {c: found for c in sample.nearly_unique() if (found := _repeats(df, c, n_rows, sample_rows))}
     found: dict[tuple[str, ...], tuple[set[str], int]] = {}
 
     def check(sets: Iterable[tuple[str, ...]]) -> None:
         def one(chosen: tuple[str, ...]) -> tuple[set[str], int]:
             known = set(chosen).union(*(found[s][0] for k in range(len(chosen)) for s in combinations(chosen, k)))
-            refuted = sample.refuted(chosen)
-            return _determined(df, chosen, [c for c in columns if c not in known and c not in refuted])
+            part = next((repeats[c] for c in chosen if c in repeats), None)
+            known |= sample.refuted(chosen) | (part.sample.refuted(chosen) if part else set())
+            determined, n = _determined(part.table if part else df, chosen, [c for c in columns if c not in known])
+            return determined, n + part.once if part else n
         sets = list(sets)
         with ThreadPoolExecutor(at_once) as pool:
             found.update(zip(sets, list(pool.map(one, sets))))

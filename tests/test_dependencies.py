@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from aidlake.operators import dependencies
 from aidlake.operators.dependencies import column_dependencies
 from aidlake.sources.registrations import read_registrations
 
@@ -49,3 +50,15 @@ def test_registrations_equal_a_plain_search(spark, data_root):
 
 def test_no_rows_have_no_dependencies(spark):
     assert column_dependencies(spark.range(0)).isEmpty()
+
+
+def test_sets_with_a_nearly_unique_column_are_decided_by_its_repeats(spark):
+    """Only few rows share an ``id``; one such pair breaks ``id -> b``, and ``id, a`` still determines b."""
+    df = spark.range(400).selectExpr("IF(id < 392, id, IF(id < 396, id - 8, NULL)) AS id", "id % 9 AS a",
+                                     "(id % 9) * 2 + IF(id = 395, 1, 0) AS b", "id % 5 AS c")
+    rows = [r.asDict() for r in df.collect()]
+    found = dependencies._repeats(df, "id", 400, 50)
+    assert (found.table.count(), found.once) == (12, 388)
+    assert dependencies._repeats(df.union(df), "id", 800, 50) is None
+    for sample_rows in (20, 50_000):
+        assert set(map(tuple, column_dependencies(df, sample_rows).collect())) == set(every_dependency(rows, df.columns))
