@@ -27,8 +27,9 @@ from aidlake.sources import tables
 
 FOREST = dict(numTrees=100, maxDepth=10, featureSubsetStrategy="4", seed=42, maxBins=64,
               cacheNodeIds=True, maxMemoryInMB=1024)
+# No cached node ids: in trees this shallow, finding a row's node takes less time than storing it at each level.
 BOOSTING = dict(maxIter=100, maxDepth=4, stepSize=0.05, subsamplingRate=0.8, seed=42, maxBins=64,
-                cacheNodeIds=True, maxMemoryInMB=1024, checkpointInterval=10)
+                maxMemoryInMB=1024, checkpointInterval=10)
 
 # About 320 MB of a forest's training data.
 ROWS_PER_TASK = 200_000

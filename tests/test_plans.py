@@ -49,3 +49,8 @@ def test_medians_combine_by_state_and_value_first(spark, sf_small):
     plan = _plan(cleaning_jobs.state_income_medians(spark, sf_small))
     # counts per (state, income) are formed map-side before the per-state median
     assert "partial_count" in plan and "percentile" in plan
+
+
+def test_rows_with_losses_are_found_once_for_their_split(spark, sf_small):
+    plan = feature_jobs.random_split(spark, sf_small)._jdf.queryExecution().toString()
+    assert "Window" not in plan and "FileScan" not in plan
